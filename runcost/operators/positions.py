@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runcost.session import shared_dir
+
 _FUNCS = {"sum": F.sum, "max": F.max, "min": F.min}
 _FRAMES = ("prefix", "prefix_excl", "suffix", "suffix_excl", "total")
 
@@ -125,8 +127,12 @@ def position_within(df: DataFrame, group: list[str], order: list[str], name: str
 
     ``order`` must identify a row within its group. The rows are range-partitioned into
     ``slices`` slices on ``group + order``, so a group larger than one task spreads over several.
+    The sliced rows are checkpointed (written) once, which also cuts the lineage behind them.
     """
-    ranged = df.repartitionByRange(slices, *group, *order).withColumn("_slice", F.spark_partition_id())
+    # Slice ids depend on sampled range bounds, so they are written once to the shared
+    # checkpoint folder; the ranking and the counts then read the same assignment.
+    shared_dir(df.sparkSession)
+    ranged = df.repartitionByRange(slices, *group, *order).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
     local_w = Window.partitionBy(*group, "_slice").orderBy(*order)
     local = ranged.withColumn("_local", F.row_number().over(local_w))
     per_slice = ranged.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
