@@ -28,13 +28,13 @@ def belongs_to_build(line: Column, build: Column) -> Column:
     return F.coalesce(line.startswith(F.concat(build.cast("string"), F.lit(","))), F.lit(False))
 
 
-def renumbered_case(line: Column) -> Column:
+def renumbered_case(parts: Column) -> Column:
     """The current case id for a line written with an old per-category id, else null.
 
-    A rule applies when fields 2, 3 and 4 equal its category, old case and approach as text and
-    field 5 starts with its tool prefix (any tool when the rule has none).
+    ``parts`` is the line split by :func:`fields`. A rule applies when fields 2, 3 and 4 equal its
+    category, old case and approach as text and field 5 starts with its tool prefix (any tool
+    when the rule has none).
     """
-    parts = fields(line)
     category, case, approach, tool = (field(parts, n) for n in (2, 3, 4, 5))
     result = None
     for cat, old, appr, prefix, new in S.CASE_RENUMBERING:
@@ -45,21 +45,20 @@ def renumbered_case(line: Column) -> Column:
     return result
 
 
-def renumber_line(line: Column) -> Column:
-    """The line with field 3 replaced by its current case id; other lines unchanged."""
-    new_case = renumbered_case(line)
+def with_case_renumbered(line: Column, new_case: Column) -> Column:
+    """The line with field 3 replaced by ``new_case`` when that is not null; else unchanged."""
     head = F.regexp_extract(line, r"^([^,]*,[^,]*,)", 1)
     tail = F.regexp_extract(line, r"^[^,]*,[^,]*,[^,]*(.*)$", 1)
     return F.when(new_case.isNotNull(), F.concat(head, new_case, tail)).otherwise(line)
 
 
-def zero_runtime(line: Column) -> Column:
+def zero_runtime(parts: Column) -> Column:
     """True when field 6 is exactly ``0`` and field 5 does not end with ``fmt``.
 
     A formatting check legitimately takes no time; for any other tool a text ``0`` marks a run
     that did not happen. ``0.0``, ``00``, ``NA`` and an empty or missing field are not zero here.
+    Renumbering never touches fields 5 and 6, so the split of the original line serves.
     """
-    parts = fields(line)
     runtime = field(parts, 6)
     tool = field(parts, 5)
     is_zero = F.coalesce(runtime == "0", F.lit(False))
