@@ -82,12 +82,15 @@ def ordered_scan(
         "suffix": (Window.currentRow, Window.unboundedFollowing),
         "suffix_excl": (1, Window.unboundedFollowing),
     }
-    local = chunked
-    for agg in aggregates:
-        if agg.frame == "total":
-            continue
-        lo, hi = bounds[agg.frame]
-        local = local.withColumn(f"_l_{agg.name}", _FUNCS[agg.func](agg.expr).over(local_w.rowsBetween(lo, hi)))
+    # One projection holds every window column, so they share one sort and one Window operator.
+    local = chunked.select(
+        "*",
+        *[
+            _FUNCS[agg.func](agg.expr).over(local_w.rowsBetween(*bounds[agg.frame])).alias(f"_l_{agg.name}")
+            for agg in aggregates
+            if agg.frame != "total"
+        ],
+    )
 
     # One row per (key, chunk), reduced map-side before it is shuffled.
     per_chunk = chunked.groupBy(*key, "_chunk").agg(
@@ -110,6 +113,7 @@ def ordered_scan(
         ],
     )
     joined = join_null_safe(local, carried, [*key, "_chunk"])
+    values = []
     for agg in aggregates:
         if agg.frame == "total":
             value = F.col(f"_o_{agg.name}")
@@ -117,9 +121,10 @@ def ordered_scan(
                 value = F.coalesce(value, F.lit(0))
         else:
             value = _combine(agg.func, F.col(f"_o_{agg.name}"), F.col(f"_l_{agg.name}"))
-        joined = joined.withColumn(agg.name, value)
-    drop = ["_chunk"] + [f"_l_{a.name}" for a in aggregates if a.frame != "total"] + [f"_o_{a.name}" for a in aggregates]
-    return joined.drop(*drop)
+        values.append(value.alias(agg.name))
+    helper = {"_chunk"} | {f"_l_{a.name}" for a in aggregates} | {f"_o_{a.name}" for a in aggregates}
+    names = {a.name for a in aggregates}
+    return joined.select(*[c for c in joined.columns if c not in helper and c not in names], *values)
 
 
 def position_within(df: DataFrame, group: list[str], order: list[str], name: str, slices: int) -> DataFrame:

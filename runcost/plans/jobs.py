@@ -15,8 +15,15 @@ from runcost.functions.pricing import price_runs
 from runcost.operators import cohorts as C
 from runcost.operators.cycles import append_cycle_totals, collapse_cycles, priced_cycles
 from runcost.plans import reports as R
+from runcost.operators import cleaning as Cl
+from runcost.operators.positions import Running, ordered_scan
+from runcost.operators import ingest as I
+from runcost.plans import collect as P
+from runcost.session import new_run_dir
+from runcost.sources import archives as A
 from runcost.sources.log import scan_log
 from runcost.sources.tables import read_table
+from runcost.streaming.incremental import run_incremental_ingest
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,3 +243,186 @@ def runtime_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame
 def cost_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cost distribution outputs in one run."""
     return R.cost_distribution_report(_views(spark, data_dir))
+
+
+# ------------------------------------------------------------- archive side
+
+
+def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "archive_files")
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "build_records")
+
+
+def _archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.scan_build_archives(_archives(spark, data_dir)).select("build", "seq", "line")
+
+
+def scan_build_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of every archived measurement file, with the file's header."""
+    return A.scan_build_archives(_archives(spark, data_dir))
+
+
+def scan_build_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw result, commit, start and duration of every build record."""
+    return A.scan_build_records(_records(spark, data_dir))
+
+
+def build_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result, short revision, start stamp and duration text of every build record."""
+    return A.build_dimension(_records(spark, data_dir))
+
+
+def drop_foreign_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived lines that belong to the build folder they were found in."""
+    return Cl.drop_foreign_rows(_archive_lines(spark, data_dir))
+
+
+def remap_test_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived lines with old case ids renumbered."""
+    return Cl.remap_test_cases(_archive_lines(spark, data_dir))
+
+
+def drop_zero_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived lines without a corrupt zero runtime."""
+    return Cl.drop_zero_runtime(_archive_lines(spark, data_dir))
+
+
+def validate_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived lines after all three cleaning rules."""
+    return Cl.validate_archive_lines(_archive_lines(spark, data_dir))
+
+
+def rejected_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived lines that cleaning drops, with the reason."""
+    return Cl.rejected_archive_lines(_archive_lines(spark, data_dir))
+
+
+def attach_build_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines of builds with a record, with the record's three report columns."""
+    return I.attach_build_metadata(validate_archive_lines(spark, data_dir), build_dimension(spark, data_dir))
+
+
+def successful_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds that succeeded and have a measurement file."""
+    return I.successful_builds(build_dimension(spark, data_dir), A.measurement_files(_archives(spark, data_dir)))
+
+
+def _folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.build_folders(_archives(spark, data_dir), _records(spark, data_dir))
+
+
+def unmerged_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build folders with no row in the merged log."""
+    return I.unmerged_builds(_folders(spark, data_dir), _log(spark, data_dir))
+
+
+def entry_count_gate(spark: SparkSession, data_dir: str, n: int = 18) -> DataFrame:
+    """Builds whose measurement file has exactly ``n`` data lines (18: one full build)."""
+    return I.entry_count_gate(A.measurement_files(_archives(spark, data_dir)), n)
+
+
+def select_builds(spark: SparkSession, data_dir: str, lo=None, hi=None) -> DataFrame:
+    """Build folders to collect, optionally within inclusive bounds."""
+    return I.select_builds(_folders(spark, data_dir), lo, hi)
+
+
+def _plan(spark: SparkSession, data_dir: str, warehouse: str | None = None, lo=None, hi=None, entries=None) -> P.CollectPlan:
+    log = _log(spark, data_dir)
+    registry = read_table(spark, data_dir, "schema_registry")
+    merged = log if warehouse is None else P.already_merged(spark, log, warehouse)
+    if warehouse is not None:
+        registry = P.current_registry(spark, registry, warehouse)
+    return P.plan_collect(_archives(spark, data_dir), _records(spark, data_dir), merged, registry, lo, hi, entries)
+
+
+def ingest_audit(spark: SparkSession, data_dir: str, lo=None, hi=None, entries: int | None = None) -> DataFrame:
+    """One outcome per build folder: why it is merged or skipped."""
+    return _plan(spark, data_dir, lo=lo, hi=hi, entries=entries).audit
+
+
+def schema_versions(spark: SparkSession, data_dir: str, warehouse: str | None = None, lo=None, hi=None,
+                    entries: int | None = None) -> DataFrame:
+    """Generation number of each header of the builds to merge; new headers are registered."""
+    warehouse = warehouse or new_run_dir(spark, "schema_versions")
+    versions = _plan(spark, data_dir, warehouse, lo, hi, entries).versions
+    versions.filter(F.col("is_new")).select("version", "header").write.mode("append").parquet(f"{warehouse}/registry")
+    registered = spark.read.parquet(f"{warehouse}/registry").select("header", F.col("version").alias("_v"))
+    # Report the versions as registered, so a rerun reads the same numbers back.
+    return (
+        versions.join(registered, "header", "left")
+        .select("header", F.coalesce("_v", "version").cast("int").alias("version"), "first_build", "is_new")
+    )
+
+
+def collect_builds(spark: SparkSession, data_dir: str, warehouse: str | None = None, lo=None, hi=None,
+                   entries: int | None = None) -> DataFrame:
+    """Merge landed builds into a warehouse folder; the rows written by this run."""
+    warehouse = warehouse or new_run_dir(spark, "collect_builds")
+    return P.collect_builds(
+        spark,
+        _archives(spark, data_dir),
+        _records(spark, data_dir),
+        _log(spark, data_dir),
+        read_table(spark, data_dir, "schema_registry"),
+        warehouse,
+        lo,
+        hi,
+        entries,
+    )
+
+
+def export_merged_csv(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Collect, then append the merged rows as CSV text per schema version; the lines read back.
+
+    Each line read back carries the ``seq`` of the merged row it was written from: within a
+    build, lines are written in ``seq`` order, so the p-th line is the build's p-th row.
+    """
+    warehouse = warehouse or new_run_dir(spark, "export_merged_csv")
+    rows = collect_builds(spark, data_dir, warehouse)
+    registry = P.current_registry(spark, read_table(spark, data_dir, "schema_registry"), warehouse)
+    out = f"{warehouse}/csv"
+    P.export_merged_csv(spark, rows, registry, out)
+    headers = {r.version: r.header for r in registry.collect()}
+    parts = [P.read_merged_text(spark, f"{out}/v{v}", v, headers[v]) for v in P.written_versions(spark, out)]
+    if not parts:
+        return spark.createDataFrame([], "schema_version int, build bigint, seq int, text string")
+    lines = parts[0]
+    for part in parts[1:]:
+        lines = lines.unionByName(part)
+    ranked = ordered_scan(
+        P.written_rows(spark, warehouse).select("build", F.col("seq").alias("row_seq")),
+        ["build"],
+        F.expr(f"row_seq div {S.DEFAULT_CHUNK_ROWS}"),
+        ["row_seq"],
+        [Running("seq", "sum", F.lit(1), "prefix")],
+    ).withColumn("seq", F.col("seq").cast("int"))
+    return lines.join(ranked, ["build", "seq"], "inner").select("schema_version", "build", F.col("row_seq").alias("seq"), "text")
+
+
+def scan_merged_csv(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Collect, export as CSV text, and read the version-3 folder back as typed rows."""
+    warehouse = warehouse or new_run_dir(spark, "scan_merged_csv")
+    rows = collect_builds(spark, data_dir, warehouse)
+    registry = P.current_registry(spark, read_table(spark, data_dir, "schema_registry"), warehouse)
+    P.export_merged_csv(spark, rows, registry, f"{warehouse}/csv")
+    return P.scan_merged_csv(spark, f"{warehouse}/csv/v3")
+
+
+def incremental_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Stream the landed files of ``data_dir`` into a warehouse folder; the merged rows."""
+    warehouse = warehouse or new_run_dir(spark, "incremental_ingest")
+    run_incremental_ingest(
+        spark,
+        data_dir,
+        data_dir,
+        _log(spark, data_dir),
+        read_table(spark, data_dir, "schema_registry"),
+        warehouse,
+        f"{warehouse}/_checkpoint",
+        archive_glob="archive_files.parquet",
+        records_glob="build_records.parquet",
+    )
+    return P.written_rows(spark, warehouse)

@@ -159,4 +159,110 @@ FROM (
          quantile_cont(runtime_s, 0.75) AS q3, min(runtime_s) AS min, max(runtime_s) AS max, stddev_samp(runtime_s) AS std
   FROM case_values GROUP BY label
 ) v JOIN case_firsts f ON v.label = f.label
+),
+measurement_files AS (
+  SELECT build,
+         regexp_replace(replace(pieces[1], chr(13), ''), '^\s+|\s+$', '', 'g') AS header,
+         CAST(len(pieces) - 1 - CASE WHEN len(pieces) > 1 AND pieces[len(pieces)] = '' THEN 1 ELSE 0 END AS INTEGER) AS entries,
+         pieces
+  FROM (
+    SELECT TRY_CAST(regexp_extract(path, '(?:^|/)builds/([0-9]+)/archive/measurements\.csv$', 1) AS BIGINT) AS build,
+           string_split(body, chr(10)) AS pieces
+    FROM archive_files WHERE regexp_matches(path, '(?:^|/)builds/([0-9]+)/archive/measurements\.csv$')
+  )
+),
+archive_lines AS (
+  SELECT build, CAST(i AS INTEGER) AS seq, header, replace(pieces[i + 1], chr(13), '') AS line
+  FROM (SELECT build, header, pieces, unnest(generate_series(1, entries)) AS i FROM measurement_files WHERE entries > 0)
+),
+raw_records AS (
+  SELECT TRY_CAST(regexp_extract(path, '(?:^|/)builds/([0-9]+)/build\.xml$', 1) AS BIGINT) AS build,
+         NULLIF(regexp_extract(body, '<result>([A-Z]*)</result>', 1), '') AS result,
+         NULLIF(regexp_extract(body, '<sha1>([a-z0-9]*)</sha1>', 1), '') AS sha1,
+         TRY_CAST(NULLIF(regexp_extract(body, '<startTime>([0-9]*)</startTime>', 1), '') AS BIGINT) AS start_ms,
+         TRY_CAST(NULLIF(regexp_extract(body, '<duration>([0-9]*)</duration>', 1), '') AS BIGINT) AS duration_ms
+  FROM build_records WHERE regexp_matches(path, '(?:^|/)builds/([0-9]+)/build\.xml$')
+),
+dimension AS (
+  SELECT build, result, substr(sha1, 1, 7) AS revision,
+         CAST(strftime(make_timestamp(start_ms * 1000), '%Y%m%d%H%M%S') AS BIGINT) AS build_start,
+         CASE WHEN duration_ms IS NOT NULL THEN
+           printf('%02d:%02d:%02d', ((duration_ms + 500) // 1000) // 3600,
+                  (((duration_ms + 500) // 1000) % 3600) // 60, ((duration_ms + 500) // 1000) % 60) END AS build_duration
+  FROM raw_records
+),
+folders AS (
+  SELECT DISTINCT build FROM (
+    SELECT TRY_CAST(regexp_extract(path, '(?:^|/)builds/([0-9]+)/', 1) AS BIGINT) AS build FROM archive_files
+    UNION ALL
+    SELECT TRY_CAST(regexp_extract(path, '(?:^|/)builds/([0-9]+)/', 1) AS BIGINT) FROM build_records
+  ) WHERE build IS NOT NULL
+),
+line_fields AS (
+  SELECT build, seq, line, string_split(line, ',') AS f,
+         starts_with(line, CAST(build AS VARCHAR) || ',') AS own
+  FROM archive_lines
+),
+renumbered AS (
+  SELECT *,
+         CASE WHEN new_case IS NOT NULL
+              THEN f[1] || ',' || f[2] || ',' || new_case || substr(line, len(f[1]) + len(f[2]) + len(f[3]) + 3)
+              ELSE line END AS new_line,
+         coalesce(f[6] = '0' AND NOT coalesce(ends_with(f[5], 'fmt'), false), false) AS zero
+  FROM (
+    SELECT *,
+           CASE WHEN f[2] = '1' AND f[3] = '1' AND f[4] = '5' THEN '3'
+                WHEN f[2] = '1' AND f[3] = '2' AND f[4] = '5' THEN '4'
+                WHEN f[2] = '2' AND f[3] = '1' AND f[4] = '4' AND coalesce(starts_with(f[5], 'terra'), false) THEN '5'
+                WHEN f[2] = '2' AND f[3] = '2' AND f[4] = '4' AND coalesce(starts_with(f[5], 'pytest'), false) THEN '6'
+                WHEN f[2] = '2' AND f[3] = '1' AND f[4] = '5' THEN '7'
+                WHEN f[2] = '3' AND f[3] = '1' AND f[4] = '4' AND coalesce(starts_with(f[5], 'pytest'), false) THEN '8'
+                WHEN f[2] = '3' AND f[3] = '1' AND f[4] = '5' THEN '9'
+                WHEN f[2] = '4' AND f[3] = '1' AND f[4] = '4' AND coalesce(starts_with(f[5], 'pytest'), false) THEN '10'
+                WHEN f[2] = '5' AND f[3] = '1' AND f[4] = '5' THEN '11'
+                WHEN f[2] = '6' AND f[3] = '1' AND f[4] = '4' AND coalesce(starts_with(f[5], 'pytest'), false) THEN '13'
+           END AS new_case
+    FROM line_fields
+  )
+),
+validated AS (
+  SELECT build, seq, new_line AS line FROM renumbered WHERE own AND NOT zero
+),
+audit_base AS (
+  SELECT fo.build,
+         CASE WHEN EXISTS (SELECT 1 FROM measurement_log m WHERE m.build = fo.build) THEN 'already merged'
+              WHEN coalesce(d.result = 'SUCCESS', false) = false THEN 'not successful'
+              WHEN mf.build IS NULL THEN 'file missing'
+              ELSE 'merged' END AS outcome,
+         d.result, mf.entries,
+         coalesce((SELECT list_sort(list(regexp_extract(a.path, '([^/]+\.csv)$', 1)))
+                   FROM archive_files a
+                   WHERE regexp_matches(a.path, '(?:^|/)builds/([0-9]+)/archive/([^/]+\.csv)$')
+                     AND TRY_CAST(regexp_extract(a.path, '(?:^|/)builds/([0-9]+)/', 1) AS BIGINT) = fo.build
+                     AND NOT regexp_matches(a.path, '/measurements\.csv$')), CAST([] AS VARCHAR[])) AS other_csv
+  FROM folders fo
+  LEFT JOIN dimension d ON d.build = fo.build
+  LEFT JOIN measurement_files mf ON mf.build = fo.build
+),
+merged_builds AS (
+  SELECT build FROM audit_base WHERE outcome = 'merged'
+),
+versions AS (
+  SELECT n.header,
+         CAST(coalesce(r.version, (SELECT max(version) FROM schema_registry)
+                       + row_number() OVER (PARTITION BY r.version IS NULL ORDER BY n.first_build, n.header)) AS INTEGER) AS version,
+         n.first_build, r.version IS NULL AS is_new
+  FROM (
+    SELECT replace(mf.header, '$', 'USD') || ',revision,build_start,build_duration(hh:mm:ss)' AS header, min(mf.build) AS first_build
+    FROM measurement_files mf JOIN merged_builds mb ON mb.build = mf.build
+    GROUP BY 1
+  ) n LEFT JOIN schema_registry r ON r.header = n.header
+),
+collected AS (
+  SELECT v.version AS schema_version, l.build, l.seq, l.line, d.revision, d.build_start, d.build_duration
+  FROM validated l
+  JOIN merged_builds mb ON mb.build = l.build
+  JOIN measurement_files mf ON mf.build = l.build
+  JOIN versions v ON v.header = replace(mf.header, '$', 'USD') || ',revision,build_start,build_duration(hh:mm:ss)'
+  LEFT JOIN dimension d ON d.build = l.build
 )

@@ -25,10 +25,12 @@ from runcost.operators.positions import Running, ordered_scan
 
 def normalize_log(log: DataFrame) -> DataFrame:
     """Missing defect category and test case become -1 and a NaN runtime becomes null."""
-    return (
-        log.withColumn("defect_category", F.coalesce(F.col("defect_category"), F.lit(S.NO_ID)).cast("int"))
-        .withColumn("test_case", F.coalesce(F.col("test_case"), F.lit(S.NO_ID)).cast("long"))
-        .withColumn("runtime_s", F.when(~F.isnan("runtime_s"), F.col("runtime_s")))
+    return log.withColumns(
+        {
+            "defect_category": F.coalesce(F.col("defect_category"), F.lit(S.NO_ID)).cast("int"),
+            "test_case": F.coalesce(F.col("test_case"), F.lit(S.NO_ID)).cast("long"),
+            "runtime_s": F.when(~F.isnan("runtime_s"), F.col("runtime_s")),
+        }
     )
 
 
@@ -75,10 +77,11 @@ def scan_log(
             F.col("_next_apply").isNull() | (F.col("_next_destroy") < F.col("_next_apply"))
         )
         role = F.when(is_apply, F.lit("apply")).when(is_destroy, F.lit("destroy")).otherwise(F.lit("inner"))
-        scanned = (
-            scanned.withColumn("cycle_no", F.when(in_cycle, F.col("_applies").cast("int")))
-            .withColumn("closed", F.when(in_cycle, closes))
-            .withColumn("cycle_role", F.when(in_cycle, role))
-            .drop("_applies", "_last_apply", "_prev_destroy", "_next_destroy", "_next_apply")
-        )
+        scanned = scanned.withColumns(
+            {
+                "cycle_no": F.when(in_cycle, F.col("_applies").cast("int")),
+                "closed": F.when(in_cycle, closes),
+                "cycle_role": F.when(in_cycle, role),
+            }
+        ).drop("_applies", "_last_apply", "_prev_destroy", "_next_destroy", "_next_apply")
     return scanned

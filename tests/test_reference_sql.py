@@ -37,6 +37,25 @@ QUERIES = {
     "report_runtime_boxes": J.report_runtime_boxes,
     "report_cost_boxes": J.report_cost_boxes,
     "report_runtime_density": J.report_runtime_density,
+    "scan_build_archives": J.scan_build_archives,
+    "scan_build_records": J.scan_build_records,
+    "build_dimension": J.build_dimension,
+    "drop_foreign_rows": J.drop_foreign_rows,
+    "remap_test_cases": J.remap_test_cases,
+    "drop_zero_runtime": J.drop_zero_runtime,
+    "validate_archive_lines": J.validate_archive_lines,
+    "rejected_archive_lines": J.rejected_archive_lines,
+    "attach_build_metadata": J.attach_build_metadata,
+    "successful_builds": J.successful_builds,
+    "unmerged_builds": J.unmerged_builds,
+    "entry_count_gate": J.entry_count_gate,
+    "select_builds": J.select_builds,
+    "ingest_audit": J.ingest_audit,
+    "schema_versions": J.schema_versions,
+    "collect_builds": J.collect_builds,
+    "incremental_ingest": J.incremental_ingest,
+    "export_merged_csv": J.export_merged_csv,
+    "scan_merged_csv": J.scan_merged_csv,
 }
 
 
