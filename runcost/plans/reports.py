@@ -296,30 +296,50 @@ def report_table(views: LogViews, digits: int = 2) -> DataFrame:
 
 
 def runtime_panels(views: LogViews, stages: bool = True) -> DataFrame:
-    """Values of the chart panels: ``(panel, label, build, line_no, runtime_s)``.
+    """Values of the chart panels: ``(panel, label, build, line_no, stage_approach, stage_tool,
+    runtime_s)``.
 
-    Case panels keep null runtimes; stage panels hold per-build stage totals.
+    Case panels keep null runtimes; stage panels hold per-build stage totals and name their
+    stage, so two stages sharing a label (a missing tool) keep a fixed order within a build.
     """
-    cols = ["panel", "label", "build", "line_no", "runtime_s"]
+    cols = ["panel", "label", "build", "line_no", "stage_approach", "stage_tool", "runtime_s"]
+
+    def cases(df: DataFrame, panel: str) -> DataFrame:
+        return df.select(
+            F.lit(panel).alias("panel"),
+            "label",
+            "build",
+            "line_no",
+            F.lit(None).cast("int").alias("stage_approach"),
+            F.lit(None).cast("string").alias("stage_tool"),
+            "runtime_s",
+        )
+
     out = (
-        case_values(views.static_cases()).withColumn("panel", F.lit("static_cases")).select(*cols)
-        .unionByName(case_values(views.dynamic_net()).withColumn("panel", F.lit("dynamic_net")).select(*cols))
-        .unionByName(case_values(views.dynamic_standalone()).withColumn("panel", F.lit("standalone_phases")).select(*cols))
-        .unionByName(phase_values(views.phases()).withColumn("panel", F.lit("standalone_phases")).select(*cols))
+        cases(case_values(views.static_cases()), "static_cases")
+        .unionByName(cases(case_values(views.dynamic_net()), "dynamic_net"))
+        .unionByName(cases(case_values(views.dynamic_standalone()), "standalone_phases"))
+        .unionByName(cases(phase_values(views.phases()), "standalone_phases"))
     )
     if stages:
-        totals = _stage_totals(views).withColumn(
-            "panel", F.when(F.col("_part") == 1, F.lit("static_stages")).otherwise(F.lit("dynamic_stages"))
+        totals = _stage_totals(views).select(
+            F.when(F.col("_part") == 1, F.lit("static_stages")).otherwise(F.lit("dynamic_stages")).alias("panel"),
+            "label",
+            "build",
+            F.lit(None).cast("long").alias("line_no"),
+            F.col("test_approach").alias("stage_approach"),
+            F.col("test_tool").alias("stage_tool"),
+            "runtime_s",
         )
-        out = out.unionByName(totals.select("panel", "label", "build", F.lit(None).cast("long").alias("line_no"), "runtime_s"))
-    return out
+        out = out.unionByName(totals)
+    return out.select(*cols)
 
 
 def report_runtime_series(views: LogViews, slices: int | None = None) -> DataFrame:
     """Runtime against build, one series per panel and label, numbered by build then line."""
     panels = runtime_panels(views)
     n = slices or int(panels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranked = position_within(panels, ["panel", "label"], ["build", "line_no"], "ord", n)
+    ranked = position_within(panels, ["panel", "label"], ["build", "line_no", "stage_approach", "stage_tool"], "ord", n)
     return ranked.select("panel", "label", "ord", "build", "runtime_s")
 
 

@@ -135,11 +135,11 @@ cost_labeled AS (
   FROM dynamic_costs
 ),
 runtime_panels AS (
-  SELECT 'static_cases' AS panel, label, build, line_no, runtime_s FROM case_labeled WHERE cohort = 1
-  UNION ALL SELECT 'dynamic_net', label, build, line_no, runtime_s FROM case_labeled WHERE cohort = 2
-  UNION ALL SELECT 'standalone_phases', label, build, line_no, runtime_s FROM case_labeled WHERE cohort = 3
-  UNION ALL SELECT 'standalone_phases', phase, build, line_no, runtime_s FROM phases
-  UNION ALL SELECT CASE WHEN part = 1 THEN 'static_stages' ELSE 'dynamic_stages' END, label, build, CAST(NULL AS BIGINT), runtime_s FROM stage_totals
+  SELECT 'static_cases' AS panel, label, build, line_no, CAST(NULL AS INTEGER) AS stage_approach, CAST(NULL AS VARCHAR) AS stage_tool, runtime_s FROM case_labeled WHERE cohort = 1
+  UNION ALL SELECT 'dynamic_net', label, build, line_no, NULL, NULL, runtime_s FROM case_labeled WHERE cohort = 2
+  UNION ALL SELECT 'standalone_phases', label, build, line_no, NULL, NULL, runtime_s FROM case_labeled WHERE cohort = 3
+  UNION ALL SELECT 'standalone_phases', phase, build, line_no, NULL, NULL, runtime_s FROM phases
+  UNION ALL SELECT CASE WHEN part = 1 THEN 'static_stages' ELSE 'dynamic_stages' END, label, build, CAST(NULL AS BIGINT), test_approach, test_tool, runtime_s FROM stage_totals
 ),
 case_values AS (
   SELECT cohort, test_approach AS k1, test_case AS k2, label, runtime_s FROM case_labeled
@@ -158,7 +158,7 @@ FROM (
   SELECT label, avg(runtime_s) AS mean, quantile_cont(runtime_s, 0.5) AS median, quantile_cont(runtime_s, 0.25) AS q1,
          quantile_cont(runtime_s, 0.75) AS q3, min(runtime_s) AS min, max(runtime_s) AS max, stddev_samp(runtime_s) AS std
   FROM case_values GROUP BY label
-) v JOIN case_firsts f ON v.label = f.label
+) v JOIN case_firsts f ON v.label IS NOT DISTINCT FROM f.label
 ),
 measurement_files AS (
   SELECT build,

@@ -8,5 +8,5 @@ SELECT q.panel, q.label, q.q1, q.median, q.q3,
        max(c.cost_usd) FILTER (WHERE c.cost_usd <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high,
        coalesce(list_sort(list(c.cost_usd) FILTER (WHERE c.cost_usd < q.q1 - 1.5 * (q.q3 - q.q1)
                                                    OR c.cost_usd > q.q3 + 1.5 * (q.q3 - q.q1))), CAST([] AS DOUBLE[])) AS outliers
-FROM quart q JOIN cost_labeled c ON c.panel = q.panel AND c.label = q.label AND c.cost_usd IS NOT NULL
+FROM quart q JOIN cost_labeled c ON c.panel = q.panel AND c.label IS NOT DISTINCT FROM q.label AND c.cost_usd IS NOT NULL
 GROUP BY q.panel, q.label, q.q1, q.median, q.q3

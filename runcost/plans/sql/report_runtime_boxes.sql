@@ -8,5 +8,5 @@ SELECT q.panel, q.label, q.q1, q.median, q.q3,
        max(p.runtime_s) FILTER (WHERE p.runtime_s <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high,
        coalesce(list_sort(list(p.runtime_s) FILTER (WHERE p.runtime_s < q.q1 - 1.5 * (q.q3 - q.q1)
                                                     OR p.runtime_s > q.q3 + 1.5 * (q.q3 - q.q1))), CAST([] AS DOUBLE[])) AS outliers
-FROM quart q JOIN runtime_panels p ON p.panel = q.panel AND p.label = q.label AND p.runtime_s IS NOT NULL
+FROM quart q JOIN runtime_panels p ON p.panel = q.panel AND p.label IS NOT DISTINCT FROM q.label AND p.runtime_s IS NOT NULL
 GROUP BY q.panel, q.label, q.q1, q.median, q.q3

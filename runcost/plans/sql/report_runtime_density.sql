@@ -10,5 +10,5 @@ grid AS (
 )
 SELECT g.panel, g.label, g.point, g.x,
        sum(exp(-pow((g.x - p.runtime_s) / g.h, 2) / 2)) / (g.n * g.h * sqrt(2 * pi())) AS density
-FROM grid g JOIN runtime_panels p ON p.panel = g.panel AND p.label = g.label AND p.runtime_s IS NOT NULL
+FROM grid g JOIN runtime_panels p ON p.panel = g.panel AND p.label IS NOT DISTINCT FROM g.label AND p.runtime_s IS NOT NULL
 GROUP BY g.panel, g.label, g.point, g.x, g.n, g.h
