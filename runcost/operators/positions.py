@@ -72,7 +72,8 @@ def ordered_scan(
     """Add one column per aggregate, computed along ``order`` within ``key``.
 
     ``chunk`` must not decrease along ``order`` within a key and should bound the rows of one
-    ``(key, chunk)`` group. A sum over no rows is 0; a max or min over no rows is null.
+    ``(key, chunk)`` group; key and chunk must not be null. A sum over no rows is 0; a max or min
+    over no rows is null.
     """
     chunked = df.withColumn("_chunk", chunk)
     local_w = Window.partitionBy(*key, "_chunk").orderBy(*order)
@@ -112,7 +113,9 @@ def ordered_scan(
             for agg in aggregates
         ],
     )
-    joined = join_null_safe(local, carried, [*key, "_chunk"])
+    # Keys are never null here, so a plain equi-join keeps the window's (key, chunk) partitioning:
+    # only the small carried table moves.
+    joined = local.join(carried, [*key, "_chunk"], "inner")
     values = []
     for agg in aggregates:
         if agg.frame == "total":

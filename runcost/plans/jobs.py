@@ -230,19 +230,24 @@ def report_cost_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.report_cost_boxes(_views(spark, data_dir))
 
 
-def avg_runtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All average reports in one run."""
-    return R.avg_runtime_report(_views(spark, data_dir))
+def _shared_views(spark: SparkSession, data_dir: str, job: str, work_dir: str | None) -> R.LogViews:
+    work_dir = work_dir or new_run_dir(spark, job)
+    return R.LogViews(_log(spark, data_dir), _rates(spark, data_dir), R.ReportParams(), materialize_dir=work_dir)
 
 
-def runtime_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All runtime distribution outputs in one run."""
-    return R.runtime_distribution_report(_views(spark, data_dir))
+def avg_runtime_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """All average reports in one run, over the log scanned once into ``work_dir``."""
+    return R.avg_runtime_report(_shared_views(spark, data_dir, "avg_runtime_report", work_dir))
 
 
-def cost_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All cost distribution outputs in one run."""
-    return R.cost_distribution_report(_views(spark, data_dir))
+def runtime_distribution_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """All runtime distribution outputs in one run, over the log scanned once into ``work_dir``."""
+    return R.runtime_distribution_report(_shared_views(spark, data_dir, "runtime_distribution_report", work_dir))
+
+
+def cost_distribution_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """All cost distribution outputs in one run, over the log scanned once into ``work_dir``."""
+    return R.cost_distribution_report(_shared_views(spark, data_dir, "cost_distribution_report", work_dir))
 
 
 # ------------------------------------------------------------- archive side

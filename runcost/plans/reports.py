@@ -38,11 +38,20 @@ class ReportParams:
 class LogViews:
     """The views of one log that the reports share. All are lazy DataFrames."""
 
-    def __init__(self, log: DataFrame, rate_card: DataFrame, params: ReportParams = ReportParams()):
+    def __init__(self, log: DataFrame, rate_card: DataFrame, params: ReportParams = ReportParams(),
+                 materialize_dir: str | None = None):
+        """``materialize_dir``, when given, receives the scanned log as a Parquet table that all
+        views then read: the ordered scan and its shuffle run once however many reports follow,
+        and each report reads only the columns it needs."""
         self.params = params
         self.rate_card = rate_card
         self.rows = normalize_log(log)
         self.scanned = scan_log(log, params.chunk_rows, complete_case=params.complete_case, cycles=True)
+        if materialize_dir is not None:
+            path = f"{materialize_dir}/scanned_log"
+            self.scanned.write.mode("overwrite").parquet(path)
+            self.scanned = self.scanned.sparkSession.read.parquet(path)
+            self.rows = self.scanned
         complete = C.complete_builds(self.scanned)
         self.folded = collapse_cycles(complete, rate_card, params.split_by)
         self.appended = append_cycle_totals(complete, rate_card, params.split_by)
