@@ -23,18 +23,13 @@ from pyspark.sql import functions as F
 MAX_BILLING_MODES = 256
 
 
-_MODES_SEEN: dict[int, list[tuple[int, int, int]]] = {}
-
-
 def billing_modes(rate_card: DataFrame) -> list[tuple[int, int, int]]:
     """``(increment_s, min_billed_s, hourly price in millionths of a dollar)`` per billing mode.
 
-    The modes of a rate card are read once per plan of that card and remembered.
+    One small aggregate, read on the driver; its size is checked against
+    :data:`MAX_BILLING_MODES`.
     """
-    key = rate_card.semanticHash()
-    if key not in _MODES_SEEN:
-        _MODES_SEEN[key] = _read_billing_modes(rate_card)
-    return _MODES_SEEN[key]
+    return _read_billing_modes(rate_card)
 
 
 def _read_billing_modes(rate_card: DataFrame) -> list[tuple[int, int, int]]:

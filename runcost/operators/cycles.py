@@ -24,8 +24,12 @@ from runcost import schema as S
 from runcost.functions.pricing import billing_modes, price_expr
 
 
-def priced_cycles(tagged: DataFrame, rate_card: DataFrame, split_by: int = 1) -> DataFrame:
-    """One summary per closed cycle of a cycle-tagged log (``scan_log(..., cycles=True)``)."""
+def priced_cycles(tagged: DataFrame, rate_card: DataFrame, split_by: int = 1,
+                  modes: list[tuple[int, int, int]] | None = None) -> DataFrame:
+    """One summary per closed cycle of a cycle-tagged log (``scan_log(..., cycles=True)``).
+
+    ``modes`` are the rate card's billing modes when the caller has read them already.
+    """
     inner = F.col("cycle_role") == "inner"
     members = tagged.filter(F.col("closed"))
     summary = members.groupBy("build", "cycle_no").agg(
@@ -42,7 +46,7 @@ def priced_cycles(tagged: DataFrame, rate_card: DataFrame, split_by: int = 1) ->
         F.min_by("build_start", "line_no").alias("build_start"),
         F.min_by("build_duration", "line_no").alias("build_duration"),
     )
-    modes = billing_modes(rate_card)
+    modes = billing_modes(rate_card) if modes is None else modes
     return (
         summary.withColumn(
             "test_case",
@@ -108,18 +112,20 @@ def _plain_rows(tagged: DataFrame) -> DataFrame:
     )
 
 
-def collapse_cycles(tagged: DataFrame, rate_card: DataFrame, split_by: int = 1) -> DataFrame:
+def collapse_cycles(tagged: DataFrame, rate_card: DataFrame, split_by: int = 1,
+                    modes: list[tuple[int, int, int]] | None = None) -> DataFrame:
     """Replace every closed cycle by its summary row, placed at the apply's ``line_no``.
 
     Rows outside closed cycles (unclosed applies, stray destroys, abandoned cycles) stay.
     """
     kept = _plain_rows(tagged.filter(~F.coalesce(F.col("closed"), F.lit(False))))
-    return kept.unionByName(_summary_rows(priced_cycles(tagged, rate_card, split_by), "apply_line_no"))
+    return kept.unionByName(_summary_rows(priced_cycles(tagged, rate_card, split_by, modes), "apply_line_no"))
 
 
-def append_cycle_totals(tagged: DataFrame, rate_card: DataFrame, split_by: int = 1) -> DataFrame:
+def append_cycle_totals(tagged: DataFrame, rate_card: DataFrame, split_by: int = 1,
+                        modes: list[tuple[int, int, int]] | None = None) -> DataFrame:
     """Keep every row and add each closed cycle's summary at its destroy's ``line_no``.
 
     Ordered by ``(build, line_no, is_cycle)``, a summary comes right after its destroy.
     """
-    return _plain_rows(tagged).unionByName(_summary_rows(priced_cycles(tagged, rate_card, split_by), "destroy_line_no"))
+    return _plain_rows(tagged).unionByName(_summary_rows(priced_cycles(tagged, rate_card, split_by, modes), "destroy_line_no"))

@@ -136,21 +136,27 @@ def position_within(df: DataFrame, group: list[str], order: list[str], name: str
     ``order`` must identify a row within its group. The rows are range-partitioned into
     ``slices`` slices on ``group + order``, so a group larger than one task spreads over several.
     The sliced rows are checkpointed (written) once, which also cuts the lineage behind them.
+    Groups are keyed by one struct column, so null group values match in a plain equi-join and
+    the join keeps the window's partitioning.
     """
     # Slice ids depend on sampled range bounds, so they are written once to the shared
     # checkpoint folder; the ranking and the counts then read the same assignment.
     shared_dir(df.sparkSession)
-    ranged = df.repartitionByRange(slices, *group, *order).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
-    local_w = Window.partitionBy(*group, "_slice").orderBy(*order)
-    local = ranged.withColumn("_local", F.row_number().over(local_w))
-    per_slice = ranged.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = (
+        df.withColumn("_group", F.struct(*group))
+        .repartitionByRange(slices, *group, *order)
+        .withColumn("_slice", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_group", "_slice").orderBy(*order)))
+    per_slice = ranged.groupBy("_group", "_slice").agg(F.count(F.lit(1)).alias("_n"))
     offsets = per_slice.select(
-        *group,
+        "_group",
         "_slice",
         F.coalesce(
-            F.sum("_n").over(Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_n").over(Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
     )
-    joined = join_null_safe(local, offsets, [*group, "_slice"])
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_slice", "_local", "_offset")
+    joined = local.join(offsets, ["_group", "_slice"], "inner")
+    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_group", "_slice", "_local", "_offset")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runcost import schema as S
+from runcost.functions.pricing import billing_modes
 from runcost.functions.labels import case_id_text, case_label, phase_label, short_case_label, stage_label
 from runcost.functions.text import fixed_decimals
 from runcost.operators import cohorts as C
@@ -53,8 +54,9 @@ class LogViews:
             self.scanned = self.scanned.sparkSession.read.parquet(path)
             self.rows = self.scanned
         complete = C.complete_builds(self.scanned)
-        self.folded = collapse_cycles(complete, rate_card, params.split_by)
-        self.appended = append_cycle_totals(complete, rate_card, params.split_by)
+        modes = billing_modes(rate_card)
+        self.folded = collapse_cycles(complete, rate_card, params.split_by, modes)
+        self.appended = append_cycle_totals(complete, rate_card, params.split_by, modes)
 
     # Cohorts.
     def static_cases(self) -> DataFrame:
