@@ -11,8 +11,9 @@ A closed cycle is an apply, the rows between, and the destroy that closes it (se
 * ``cost_usd``: that runtime priced afresh from the rate card, not a sum of row costs;
 * approach 5 and tool ``terraform test``; build and revision (and start, duration) of the apply.
 
-Summaries are one grouped aggregate over ``(build, cycle_no)``, reduced map-side before the
-shuffle; the member list is the only collected value and holds a cycle's inner case ids.
+Summaries are one grouped aggregate over ``(build, cycle_apply)``, reduced map-side before the
+shuffle; the member list is the only collected value and holds a cycle's inner case ids. Kept
+rows and summaries read the scanned log through the same exchange.
 """
 
 from __future__ import annotations
@@ -30,9 +31,10 @@ def priced_cycles(tagged: DataFrame, rate_card: DataFrame, split_by: int = 1,
 
     ``modes`` are the rate card's billing modes when the caller has read them already.
     """
-    inner = F.col("cycle_role") == "inner"
+    # Roles follow from the tool within a closed cycle: its apply, its closing destroy, the rest.
+    inner = (F.col("test_tool") != S.APPLY_TOOL) & (F.col("test_tool") != S.DESTROY_TOOL) | F.col("test_tool").isNull()
     members = tagged.filter(F.col("closed"))
-    summary = members.groupBy("build", "cycle_no").agg(
+    summary = members.groupBy("build", "cycle_apply").agg(
         F.min("line_no").alias("apply_line_no"),
         F.max("line_no").alias("destroy_line_no"),
         F.sort_array(F.collect_list(F.when(inner & (F.col("test_case") != S.NO_ID), F.col("test_case")))).alias("test_cases"),
@@ -61,7 +63,6 @@ def priced_cycles(tagged: DataFrame, rate_card: DataFrame, split_by: int = 1,
         .drop("_inner", "_cat_lo", "_cat_hi", "_runtime", "_timed", "_rows")
         .select(
             "build",
-            "cycle_no",
             "apply_line_no",
             "destroy_line_no",
             "test_cases",
