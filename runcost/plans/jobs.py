@@ -175,6 +175,26 @@ def report_runtime_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.report_runtime_by_cohort(_views(spark, data_dir))
 
 
+def avg_case_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean runtime per case label over the pooled case cohorts."""
+    return R.avg_case_runtime(_views(spark, data_dir))
+
+
+def avg_phase_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean runtime of the deploy and destroy phases."""
+    return R.avg_phase_runtime(_views(spark, data_dir))
+
+
+def union_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The case and phase cohorts stacked with their labels."""
+    return R.union_cohorts(_views(spark, data_dir))
+
+
+def ordered_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case and phase labels in report order."""
+    return R.ordered_labels(_views(spark, data_dir))
+
+
 def report_case_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight runtime statistics per case or phase label."""
     return R.report_case_distribution(_views(spark, data_dir))

@@ -182,6 +182,46 @@ def _pooled_cases(views: LogViews, with_cost: bool = False, static: bool = True)
     return out
 
 
+def avg_case_runtime(views: LogViews) -> DataFrame:
+    """Mean runtime per case label over the pooled static, net and standalone cohorts, ordered by
+    approach, case and label."""
+    grouped = _pooled_cases(views).groupBy("label").agg(
+        F.min("test_approach").alias("test_approach"),
+        F.min("test_case").alias("test_case"),
+        F.avg("runtime_s").alias("avg_runtime_s"),
+    )
+    return _numbered(grouped, [F.col("test_approach"), F.col("test_case"), F.col("label")]).select(
+        "label", "test_approach", "test_case", "avg_runtime_s", "ord"
+    )
+
+
+def avg_phase_runtime(views: LogViews) -> DataFrame:
+    """Mean runtime of the deploy and destroy phases of complete builds."""
+    return views.phases().groupBy(F.col("phase").alias("label")).agg(F.avg("runtime_s").alias("avg_runtime_s"))
+
+
+def union_cohorts(views: LogViews) -> DataFrame:
+    """The cohorts stacked, duplicates kept: static, net and standalone case rows with their case
+    label, then phase rows labelled deploy or destroy; ``cohort`` numbers them in that order."""
+    def tagged(df: DataFrame, cohort: int) -> DataFrame:
+        return df.select(F.lit(cohort).alias("cohort"), "label", "build", "line_no", "runtime_s")
+
+    return (
+        tagged(case_values(views.static_cases()), 1)
+        .unionByName(tagged(case_values(views.dynamic_net()), 2))
+        .unionByName(tagged(case_values(views.dynamic_standalone()), 3))
+        .unionByName(tagged(phase_values(views.phases()), 4))
+    )
+
+
+def ordered_labels(views: LogViews) -> DataFrame:
+    """Each case or phase label with its report position: first appearance over the cohorts in
+    the order static, net, standalone, phases, and within a cohort by approach, case and label."""
+    values = case_distribution_values(views)
+    first = values.groupBy("label").agg(F.min(F.struct("_cohort", "test_approach", "test_case", "label")).alias("_first"))
+    return _numbered(first, [F.col("_first")]).select("label", "ord")
+
+
 def report_case_runtime(views: LogViews) -> DataFrame:
     """Mean runtime per case label over static, net and standalone runs, then the two phases."""
     cases = (

@@ -56,6 +56,10 @@ QUERIES = {
     "incremental_ingest": J.incremental_ingest,
     "export_merged_csv": J.export_merged_csv,
     "scan_merged_csv": J.scan_merged_csv,
+    "avg_case_runtime": J.avg_case_runtime,
+    "avg_phase_runtime": J.avg_phase_runtime,
+    "union_cohorts": J.union_cohorts,
+    "ordered_labels": J.ordered_labels,
 }
 
 
