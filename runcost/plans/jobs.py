@@ -2,7 +2,7 @@
 
 These are the entry points a scheduler or the command line calls. Each reads the tables it
 needs from ``data_dir`` (see :mod:`runcost.sources.tables`) and returns a lazy DataFrame;
-parameters keep the defaults of the published study unless given.
+parameters keep their standard defaults unless given (see :class:`runcost.plans.reports.ReportParams`).
 """
 
 from __future__ import annotations

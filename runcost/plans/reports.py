@@ -27,7 +27,8 @@ from runcost.sources.log import normalize_log, scan_log
 
 @dataclass(frozen=True)
 class ReportParams:
-    """Analysis parameters; the defaults are those of the published study."""
+    """Analysis parameters: static cutoff build, net runtime threshold, final test case, cost
+    divisor and scan chunk size."""
 
     cutoff: int = S.STATIC_CUTOFF
     threshold: float = S.NET_THRESHOLD_S
