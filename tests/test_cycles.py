@@ -44,3 +44,25 @@ def test_summary_cost_is_priced_afresh(spark):
     (row,) = priced_cycles(tagged, rate_card(spark)).collect()
     assert row.runtime_s == 1800.0
     assert row.cost_usd == pytest.approx(0.118, abs=0)
+
+
+def test_null_runtime_makes_total_and_cost_null(spark):
+    rows = cycle_rows(4, "A:10 4/1:1 D:5")
+    rows[1]["runtime_s"] = None
+    (row,) = priced_cycles(scan_log(log_frame(spark, rows), cycles=True), rate_card(spark)).collect()
+    assert row.runtime_s is None and row.cost_usd is None and row.test_case == 4
+
+
+def test_concatenated_id_beyond_64_bits_is_null(spark):
+    spec = "A:1 " + " ".join(f"{c}/1:1" for c in [1234567890, 1234567890]) + " D:1"
+    (row,) = priced_cycles(scan_log(log_frame(spark, cycle_rows(8, spec)), cycles=True), rate_card(spark)).collect()
+    assert list(row.test_cases) == [1234567890, 1234567890] and row.test_case is None
+
+
+def test_build_appended_twice_runs_on(spark):
+    first = cycle_rows(9, "A:10 4/1:1 D:5", start_line=1)
+    again = cycle_rows(9, "A:10 4/1:1 D:5", start_line=500)
+    scanned = scan_log(log_frame(spark, first + again), chunk_rows=2, cycles=True)
+    got = sorted((r.line_no, r.seq, r.cycle_no) for r in scanned.collect())
+    assert got == [(1, 1, 1), (2, 2, 1), (3, 3, 1), (500, 4, 2), (501, 5, 2), (502, 6, 2)]
+    assert priced_cycles(scanned, rate_card(spark)).count() == 2
