@@ -201,3 +201,14 @@ def test_stream_matches_batch_across_restarts(spark, scratch):
     assert got == expected
     merged = P.audit_rows(spark, warehouse).filter(F.col("outcome") == "merged")
     assert sorted(r.build for r in merged.collect()) == [140, 141, 142, 143, 144]
+
+
+def test_rows_of_a_stopped_run_stay_invisible(spark, scratch):
+    args = (landed_archives(spark), landed_records(spark), merged_log(spark), base_registry(spark))
+    plan = P.plan_collect(args[0], args[1], args[2], args[3])
+    # A run that wrote its rows and stopped before writing its audit.
+    plan.rows.withColumn("run_id", F.lit("stopped")).write.partitionBy("schema_version").parquet(f"{scratch}/merged")
+    assert P.written_rows(spark, scratch).count() == 0
+    assert P.collect_builds(spark, *args, scratch).count() == 5
+    assert P.written_rows(spark, scratch).count() == 5
+    assert P.collect_builds(spark, *args, scratch).count() == 0
