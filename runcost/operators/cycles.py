@@ -9,6 +9,7 @@ A closed cycle is an apply, the rows between, and the destroy that closes it (se
 * ``defect_category``: the inner rows' common category, else -1 (also without inner rows);
 * ``runtime_s``: the sum over apply, inner rows and destroy, null if any of them is null;
 * ``cost_usd``: that runtime priced afresh from the rate card, not a sum of row costs;
+* ``stored_cost_usd``: the sum of the rows' stored costs, null unless every row has one;
 * approach 5 and tool ``terraform test``; build and revision (and start, duration) of the apply.
 
 Summaries are one grouped aggregate over ``(build, cycle_apply)``, reduced map-side before the
@@ -43,6 +44,8 @@ def priced_cycles(tagged: DataFrame, rate_card: DataFrame, split_by: int = 1,
         F.max(F.when(inner, F.col("defect_category"))).alias("_cat_hi"),
         F.sum("runtime_s").alias("_runtime"),
         F.count("runtime_s").alias("_timed"),
+        F.sum("cost_usd").alias("_stored"),
+        F.count("cost_usd").alias("_priced"),
         F.count(F.lit(1)).alias("_rows"),
         F.min_by("revision", "line_no").alias("revision"),
         F.min_by("build_start", "line_no").alias("build_start"),
@@ -60,7 +63,8 @@ def priced_cycles(tagged: DataFrame, rate_card: DataFrame, split_by: int = 1,
         )
         .withColumn("runtime_s", F.when(F.col("_timed") == F.col("_rows"), F.col("_runtime")))
         .withColumn("cost_usd", price_expr(F.col("runtime_s"), modes, split_by))
-        .drop("_inner", "_cat_lo", "_cat_hi", "_runtime", "_timed", "_rows")
+        .withColumn("stored_cost_usd", F.when(F.col("_priced") == F.col("_rows"), F.col("_stored")))
+        .drop("_inner", "_cat_lo", "_cat_hi", "_runtime", "_timed", "_rows", "_stored", "_priced")
         .select(
             "build",
             "apply_line_no",
@@ -70,6 +74,7 @@ def priced_cycles(tagged: DataFrame, rate_card: DataFrame, split_by: int = 1,
             "defect_category",
             "runtime_s",
             "cost_usd",
+            "stored_cost_usd",
             "revision",
             "build_start",
             "build_duration",

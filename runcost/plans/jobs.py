@@ -94,6 +94,11 @@ def price_runtimes(spark: SparkSession, data_dir: str, split_by: int = 1) -> Dat
     return price_runs(rows, _rates(spark, data_dir), split_by=split_by)
 
 
+def report_cycle_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh cost of each closed cycle of a complete build beside its rows' stored costs."""
+    return R.report_cycle_costs(_log(spark, data_dir), _rates(spark, data_dir))
+
+
 def label_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report labels of every row of the log with cycles collapsed."""
     return R.label_measurements(_log(spark, data_dir), _rates(spark, data_dir))

@@ -19,7 +19,7 @@ from runcost.functions.pricing import billing_modes
 from runcost.functions.labels import case_id_text, case_label, phase_label, short_case_label, stage_label
 from runcost.functions.text import fixed_decimals
 from runcost.operators import cohorts as C
-from runcost.operators.cycles import append_cycle_totals, collapse_cycles
+from runcost.operators.cycles import append_cycle_totals, collapse_cycles, priced_cycles
 from runcost.operators.positions import join_null_safe, position_within
 from runcost.operators.stats import STAT_COLUMNS, box_statistics, density_curves, summary_statistics
 from runcost.sources.log import normalize_log, scan_log
@@ -415,6 +415,27 @@ def report_cost_boxes(views: LogViews) -> DataFrame:
     return box_statistics(values, ["panel", "label"], "cost_usd")
 
 
+def report_cycle_costs(log: DataFrame, rate_card: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
+    """Each closed cycle's fresh cost beside the stored costs of its rows.
+
+    A cycle is billed once for its whole runtime, while each of its rows was billed on its own;
+    ``cost_gap`` is the fresh cost minus the stored sum (null when a row has no stored cost).
+    """
+    tagged = scan_log(log, params.chunk_rows, complete_case=params.complete_case, cycles=True)
+    cycles = priced_cycles(tagged.filter(F.col("complete")), rate_card, params.split_by)
+    text = case_id_text(F.col("test_case"), F.col("test_cases"), F.lit(True))
+    return cycles.select(
+        "build",
+        "apply_line_no",
+        "destroy_line_no",
+        short_case_label(text).alias("label"),
+        "runtime_s",
+        "cost_usd",
+        "stored_cost_usd",
+        (F.col("cost_usd") - F.col("stored_cost_usd")).alias("cost_gap"),
+    )
+
+
 def label_measurements(log: DataFrame, rate_card: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
     """The report labels of every row of the log with cycles collapsed."""
     tagged = scan_log(log, params.chunk_rows, cycles=True)

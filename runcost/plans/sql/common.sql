@@ -41,6 +41,7 @@ cycle_summaries AS (
          min(defect_category) FILTER (WHERE cycle_role = 'inner') AS cat_lo,
          max(defect_category) FILTER (WHERE cycle_role = 'inner') AS cat_hi,
          CASE WHEN count(runtime_s) = count(*) THEN sum(runtime_s) END AS runtime_s,
+         CASE WHEN count(cost_usd) = count(*) THEN sum(cost_usd) END AS stored_cost_usd,
          arg_min_null(revision, line_no) AS revision,
          arg_min_null(build_start, line_no) AS build_start,
          arg_min_null(build_duration, line_no) AS build_duration
@@ -57,7 +58,7 @@ cycles AS (
                         * greatest(r.min_billed_s, CAST(ceil(floor(cycle_summaries.runtime_s) / r.increment_s) AS BIGINT) * r.increment_s))
                      + 18000) // 36000) / 100000.0
             FROM rate_card r) END AS cost_usd,
-         revision, build_start, build_duration
+         stored_cost_usd, revision, build_start, build_duration
   FROM cycle_summaries
 ),
 folded AS (

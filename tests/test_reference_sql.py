@@ -60,6 +60,7 @@ QUERIES = {
     "avg_phase_runtime": J.avg_phase_runtime,
     "union_cohorts": J.union_cohorts,
     "ordered_labels": J.ordered_labels,
+    "report_cycle_costs": J.report_cycle_costs,
 }
 
 
