@@ -94,6 +94,11 @@ def price_runtimes(spark: SparkSession, data_dir: str, split_by: int = 1) -> Dat
     return price_runs(rows, _rates(spark, data_dir), split_by=split_by)
 
 
+def report_build_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build duration statistics per build shape (lint-only, static, full, no runs)."""
+    return R.report_build_durations(_log(spark, data_dir))
+
+
 def report_cycle_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh cost of each closed cycle of a complete build beside its rows' stored costs."""
     return R.report_cycle_costs(_log(spark, data_dir), _rates(spark, data_dir))

@@ -436,6 +436,38 @@ def report_cycle_costs(log: DataFrame, rate_card: DataFrame, params: ReportParam
     )
 
 
+BUILD_SHAPES = (("no runs", 0), ("lint-only", 1), ("static", 2), ("full", 3))
+
+
+def build_shapes(log: DataFrame) -> DataFrame:
+    """One row per build: ``shape`` by the highest approach it ran (approaches 1-3 lint-only,
+    4 static, 5-6 full; none: no runs) and its duration in seconds from ``hh:mm:ss``."""
+    parts = F.split(F.col("build_duration"), ":")
+    seconds = (
+        F.get(parts, 0).try_cast("long") * 3600 + F.get(parts, 1).try_cast("long") * 60 + F.get(parts, 2).try_cast("long")
+    )
+    per_build = normalize_log(log).groupBy("build").agg(
+        F.max("test_approach").alias("_top"), F.min(seconds).alias("duration_s")
+    )
+    shape = (
+        F.when(F.col("_top").isNull(), F.lit("no runs"))
+        .when(F.col("_top") <= 3, F.lit("lint-only"))
+        .when(F.col("_top") == 4, F.lit("static"))
+        .otherwise(F.lit("full"))
+    )
+    return per_build.select("build", shape.alias("shape"), F.col("duration_s").cast("double").alias("duration_s"))
+
+
+def report_build_durations(log: DataFrame) -> DataFrame:
+    """Eight statistics of build duration per build shape, with the number of builds."""
+    shapes = build_shapes(log)
+    order = F.create_map(*[x for name, rank in BUILD_SHAPES for x in (F.lit(name), F.lit(rank))])
+    groups = shapes.groupBy(F.col("shape").alias("label")).agg(F.count(F.lit(1)).alias("builds"))
+    groups = groups.withColumn("ord", (order[F.col("label")] + 1).cast("int"))
+    stats = summary_statistics(shapes.withColumnRenamed("shape", "label"), ["label"], "duration_s")
+    return join_null_safe(groups, stats, ["label"], "left").select("label", "ord", "builds", *STAT_COLUMNS)
+
+
 def label_measurements(log: DataFrame, rate_card: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
     """The report labels of every row of the log with cycles collapsed."""
     tagged = scan_log(log, params.chunk_rows, cycles=True)

@@ -61,6 +61,7 @@ QUERIES = {
     "union_cohorts": J.union_cohorts,
     "ordered_labels": J.ordered_labels,
     "report_cycle_costs": J.report_cycle_costs,
+    "report_build_durations": J.report_build_durations,
 }
 
 
