@@ -52,33 +52,26 @@ def priced_cycles(tagged: DataFrame, rate_card: DataFrame, split_by: int = 1,
         F.min_by("build_duration", "line_no").alias("build_duration"),
     )
     modes = billing_modes(rate_card) if modes is None else modes
-    return (
-        summary.withColumn(
-            "test_case",
-            F.when(F.size("test_cases") == 0, F.lit(S.NO_ID).cast("long")).otherwise(F.expr("try_cast(array_join(test_cases, '') as bigint)")),
-        )
-        .withColumn(
-            "defect_category",
-            F.when((F.col("_inner") > 0) & (F.col("_cat_lo") == F.col("_cat_hi")), F.col("_cat_lo")).otherwise(F.lit(S.NO_ID)).cast("int"),
-        )
-        .withColumn("runtime_s", F.when(F.col("_timed") == F.col("_rows"), F.col("_runtime")))
-        .withColumn("cost_usd", price_expr(F.col("runtime_s"), modes, split_by))
-        .withColumn("stored_cost_usd", F.when(F.col("_priced") == F.col("_rows"), F.col("_stored")))
-        .drop("_inner", "_cat_lo", "_cat_hi", "_runtime", "_timed", "_rows", "_stored", "_priced")
-        .select(
-            "build",
-            "apply_line_no",
-            "destroy_line_no",
-            "test_cases",
-            "test_case",
-            "defect_category",
-            "runtime_s",
-            "cost_usd",
-            "stored_cost_usd",
-            "revision",
-            "build_start",
-            "build_duration",
-        )
+    runtime = F.when(F.col("_timed") == F.col("_rows"), F.col("_runtime"))
+    # One projection: each step of a withColumn chain would analyze the whole scan plan again.
+    return summary.select(
+        "build",
+        "apply_line_no",
+        "destroy_line_no",
+        "test_cases",
+        F.when(F.size("test_cases") == 0, F.lit(S.NO_ID).cast("long"))
+        .otherwise(F.expr("try_cast(array_join(test_cases, '') as bigint)"))
+        .alias("test_case"),
+        F.when((F.col("_inner") > 0) & (F.col("_cat_lo") == F.col("_cat_hi")), F.col("_cat_lo"))
+        .otherwise(F.lit(S.NO_ID))
+        .cast("int")
+        .alias("defect_category"),
+        runtime.alias("runtime_s"),
+        price_expr(runtime, modes, split_by).alias("cost_usd"),
+        F.when(F.col("_priced") == F.col("_rows"), F.col("_stored")).alias("stored_cost_usd"),
+        "revision",
+        "build_start",
+        "build_duration",
     )
 
 

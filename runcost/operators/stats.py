@@ -32,11 +32,14 @@ def value_counts(df: DataFrame, group: list[str], value: str) -> DataFrame:
 def _ranked(counts: DataFrame, group: list[str]) -> DataFrame:
     w = Window.partitionBy(*group).orderBy("v")
     whole = Window.partitionBy(*group)
-    return (
-        counts.withColumn("hi_rank", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("lo_rank", F.col("hi_rank") - F.col("c"))
-        .withColumn("n", F.sum("c").over(whole))
-        .withColumn("mean", F.sum(F.col("v") * F.col("c")).over(whole) / F.col("n"))
+    hi_rank = F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    n = F.sum("c").over(whole)
+    return counts.select(
+        "*",
+        hi_rank.alias("hi_rank"),
+        (hi_rank - F.col("c")).alias("lo_rank"),
+        n.alias("n"),
+        (F.sum(F.col("v") * F.col("c")).over(whole) / n).alias("mean"),
     )
 
 
@@ -68,11 +71,12 @@ def exact_quartiles(counts: DataFrame, group: list[str]) -> DataFrame:
         F.sum(dev).alias("_ss"),
         *aggs,
     )
+    quartiles = {}
     for name, p in QUARTILES:
         lo, hi, fr = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_fr_{name}")
-        out = out.withColumn(name, lo + (hi - lo) * fr)
-    out = out.withColumn("std", F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1))))
-    return out.select(*group, "n", "mean", "q1", "median", "q3", "min", "max", "std")
+        quartiles[name] = (lo + (hi - lo) * fr).alias(name)
+    std = F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1))).alias("std")
+    return out.select(*group, "n", "mean", quartiles["q1"], quartiles["median"], quartiles["q3"], "min", "max", std)
 
 
 def summary_statistics(df: DataFrame, group: list[str], value: str, approximate: bool = False,
@@ -95,10 +99,12 @@ def summary_statistics(df: DataFrame, group: list[str], value: str, approximate:
             F.max(value).alias("max"),
             F.stddev_samp(value).alias("std"),
         )
-        for i, (name, _) in enumerate(QUARTILES):
-            quart = quart.withColumn(name, F.col("_q")[i])
-        quart = quart.drop("_q")
-    return quart.withColumn("iqr", F.col("q3") - F.col("q1")).select(*group, *STAT_COLUMNS)
+        quart = quart.select(
+            *group, "n", "mean", *[F.col("_q")[i].alias(name) for i, (name, _) in enumerate(QUARTILES)], "min", "max", "std"
+        )
+    stats = {c: F.col(c) for c in STAT_COLUMNS}
+    stats["iqr"] = F.col("q3") - F.col("q1")
+    return quart.select(*group, *[value.alias(name) for name, value in stats.items()])
 
 
 def box_statistics(df: DataFrame, group: list[str], value: str) -> DataFrame:
@@ -109,10 +115,9 @@ def box_statistics(df: DataFrame, group: list[str], value: str) -> DataFrame:
     """
     counts = value_counts(df, group, value)
     quart = exact_quartiles(counts, group).select(*group, "q1", "median", "q3")
-    fences = quart.withColumn("_lo_fence", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
-        "_hi_fence", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    )
-    marked = join_null_safe(counts, fences.select(*group, "_lo_fence", "_hi_fence"), group)
+    iqr = F.col("q3") - F.col("q1")
+    fences = quart.select(*group, (F.col("q1") - 1.5 * iqr).alias("_lo_fence"), (F.col("q3") + 1.5 * iqr).alias("_hi_fence"))
+    marked = join_null_safe(counts, fences, group)
     inside = (F.col("v") >= F.col("_lo_fence")) & (F.col("v") <= F.col("_hi_fence"))
     whiskers = marked.groupBy(*group).agg(
         F.min(F.when(inside, F.col("v"))).alias("whisker_low"),
@@ -132,13 +137,15 @@ def density_curves(df: DataFrame, group: list[str], value: str, points: int = 10
     """
     counts = value_counts(df, group, value)
     shape = exact_quartiles(counts, group).select(*group, "n", "min", "max", "std")
-    shape = (
-        shape.filter((F.col("n") >= 2) & (F.col("std") > 0))
-        .withColumn("h", F.col("std") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-        .withColumn("start", F.col("min") - 2 * F.col("h"))
-        .withColumn("step", (F.col("max") - F.col("min") + 4 * F.col("h")) / F.lit(points - 1))
+    h = F.col("std") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
+    shape = shape.filter((F.col("n") >= 2) & (F.col("std") > 0)).select(
+        *group,
+        "n",
+        h.alias("h"),
+        (F.col("min") - 2 * h).alias("start"),
+        ((F.col("max") - F.col("min") + 4 * h) / F.lit(points - 1)).alias("step"),
     )
-    joined = join_null_safe(counts, shape.select(*group, "n", "h", "start", "step"), group)
+    joined = join_null_safe(counts, shape, group)
     per_point = joined.select(
         *group,
         "n",

@@ -10,6 +10,7 @@ computed on the small aggregated result.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ class ReportParams:
 
 
 class LogViews:
-    """The views of one log that the reports share. All are lazy DataFrames."""
+    """The views of one log that the reports share. All are lazy DataFrames, each built on first
+    use, so a report pays plan analysis (and the rate card read) only for the views it needs."""
 
     def __init__(self, log: DataFrame, rate_card: DataFrame, params: ReportParams = ReportParams(),
                  materialize_dir: str | None = None):
@@ -47,17 +49,39 @@ class LogViews:
         and each report reads only the columns it needs."""
         self.params = params
         self.rate_card = rate_card
-        self.rows = normalize_log(log)
-        self.scanned = scan_log(log, params.chunk_rows, complete_case=params.complete_case, cycles=True)
+        self._log = log
+        self._materialized = False
         if materialize_dir is not None:
             path = f"{materialize_dir}/scanned_log"
             self.scanned.write.mode("overwrite").parquet(path)
             self.scanned = self.scanned.sparkSession.read.parquet(path)
-            self.rows = self.scanned
-        complete = C.complete_builds(self.scanned)
-        modes = billing_modes(rate_card)
-        self.folded = collapse_cycles(complete, rate_card, params.split_by, modes)
-        self.appended = append_cycle_totals(complete, rate_card, params.split_by, modes)
+            self._materialized = True
+
+    @cached_property
+    def scanned(self) -> DataFrame:
+        params = self.params
+        return scan_log(self._log, params.chunk_rows, complete_case=params.complete_case, cycles=True)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Normalized rows; the materialized scan when there is one, so the raw log is not read."""
+        return self.scanned if self._materialized else normalize_log(self._log)
+
+    @cached_property
+    def modes(self) -> list[tuple[int, int, int]]:
+        return billing_modes(self.rate_card)
+
+    @cached_property
+    def complete(self) -> DataFrame:
+        return C.complete_builds(self.scanned)
+
+    @cached_property
+    def folded(self) -> DataFrame:
+        return collapse_cycles(self.complete, self.rate_card, self.params.split_by, self.modes)
+
+    @cached_property
+    def appended(self) -> DataFrame:
+        return append_cycle_totals(self.complete, self.rate_card, self.params.split_by, self.modes)
 
     # Cohorts.
     def static_cases(self) -> DataFrame:
