@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from runcost.operators.positions import join_null_safe
 
+
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 STAT_COLUMNS = ["mean", "median", "q1", "q3", "iqr", "min", "max", "std"]
 
@@ -55,6 +56,12 @@ def _interpolated(name: str, p: float) -> list[Column]:
     return [_value_at(lo).alias(f"_lo_{name}"), _value_at(hi).alias(f"_hi_{name}"), F.first(pos - lo).alias(f"_fr_{name}")]
 
 
+def _sample_std(n: Column, sum_sq_dev: Column, lo: Column, hi: Column) -> Column:
+    """Sample standard deviation from the sum of squared deviations; null below two values and
+    exactly 0 when all values are equal (the mean of equal values can carry rounding error)."""
+    return F.when(n > 1, F.when(lo == hi, F.lit(0.0)).otherwise(F.sqrt(sum_sq_dev / (n - 1))))
+
+
 def exact_quartiles(counts: DataFrame, group: list[str]) -> DataFrame:
     """Per group: ``n``, ``mean``, ``q1``, ``median``, ``q3`` (linear interpolation at p·(n−1)),
     ``min``, ``max`` and ``std`` (sample standard deviation, null below two values)."""
@@ -75,7 +82,7 @@ def exact_quartiles(counts: DataFrame, group: list[str]) -> DataFrame:
     for name, p in QUARTILES:
         lo, hi, fr = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_fr_{name}")
         quartiles[name] = (lo + (hi - lo) * fr).alias(name)
-    std = F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1))).alias("std")
+    std = _sample_std(F.col("n"), F.col("_ss"), F.col("min"), F.col("max")).alias("std")
     return out.select(*group, "n", "mean", quartiles["q1"], quartiles["median"], quartiles["q3"], "min", "max", std)
 
 
@@ -113,18 +120,27 @@ def box_statistics(df: DataFrame, group: list[str], value: str) -> DataFrame:
     ``whisker_low`` is the smallest value at or above q1 − 1.5·iqr, ``whisker_high`` the largest at
     or below q3 + 1.5·iqr; ``outliers`` lists the values beyond, ascending, duplicates kept.
     """
-    counts = value_counts(df, group, value)
-    quart = exact_quartiles(counts, group).select(*group, "q1", "median", "q3")
+    # Quartiles are window columns over the ranked counts, so the counts feed one aggregate
+    # on their own partitioning and are not joined back to a separate summary.
+    ranked = _ranked(value_counts(df, group, value), group)
+    whole = Window.partitionBy(*group)
+    quartiles = []
+    for name, p in QUARTILES:
+        pos = (F.col("n") - 1) * F.lit(p)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        at_lo, at_hi = _value_at(lo).over(whole), _value_at(hi).over(whole)
+        quartiles.append((at_lo + (at_hi - at_lo) * (pos - lo)).alias(name))
+    marked = ranked.select("*", *quartiles)
     iqr = F.col("q3") - F.col("q1")
-    fences = quart.select(*group, (F.col("q1") - 1.5 * iqr).alias("_lo_fence"), (F.col("q3") + 1.5 * iqr).alias("_hi_fence"))
-    marked = join_null_safe(counts, fences, group)
-    inside = (F.col("v") >= F.col("_lo_fence")) & (F.col("v") <= F.col("_hi_fence"))
-    whiskers = marked.groupBy(*group).agg(
+    inside = (F.col("v") >= F.col("q1") - 1.5 * iqr) & (F.col("v") <= F.col("q3") + 1.5 * iqr)
+    return marked.groupBy(*group).agg(
+        F.first("q1").alias("q1"),
+        F.first("median").alias("median"),
+        F.first("q3").alias("q3"),
         F.min(F.when(inside, F.col("v"))).alias("whisker_low"),
         F.max(F.when(inside, F.col("v"))).alias("whisker_high"),
         F.sort_array(F.flatten(F.collect_list(F.when(~inside, F.array_repeat(F.col("v"), F.col("c").cast("int")))))).alias("outliers"),
     )
-    return join_null_safe(quart, whiskers, group).select(*group, "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
 def density_curves(df: DataFrame, group: list[str], value: str, points: int = 100) -> DataFrame:
