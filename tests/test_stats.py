@@ -69,3 +69,22 @@ def test_density_curves(spark):
         x = arr.min() - 2 * h + r.point * (arr.max() - arr.min() + 4 * h) / 99
         expected = np.exp(-(((x - arr) / h) ** 2) / 2).sum() / (len(arr) * h * math.sqrt(2 * math.pi))
         assert r.x == pytest.approx(x) and r.density == pytest.approx(expected)
+
+
+def test_equal_values_have_zero_spread(spark):
+    # 0.1 * 3 / 3 is not exactly 0.1 in binary floating point, so the mean alone would leave a
+    # tiny spread; equal values must still give a standard deviation of exactly 0 and no curve.
+    df = frame(spark, {"tenth": [0.1, 0.1, 0.1], "pair": [1.0, 3.0]})
+    got = {r.g: r for r in summary_statistics(df, ["g"], "v").collect()}
+    assert got["tenth"].std == 0.0 and got["tenth"].iqr == 0.0
+    assert got["pair"].std == pytest.approx(math.sqrt(2.0))
+    assert {r.g for r in density_curves(df, ["g"], "v").collect()} == {"pair"}
+
+
+def test_box_statistics_keep_a_null_group(spark):
+    df = frame(spark, {None: [1, 2, 2, 3, 40], "x": [5, 5]})
+    got = {r.g: r for r in box_statistics(df, ["g"], "v").collect()}
+    assert set(got) == {None, "x"}
+    assert (got[None].q1, got[None].median, got[None].q3, list(got[None].outliers)) == (2.0, 2.0, 3.0, [40.0])
+    assert got[None].whisker_low == 1.0 and got[None].whisker_high == 3.0
+    assert list(got["x"].outliers) == [] and got["x"].whisker_low == 5.0
