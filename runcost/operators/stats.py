@@ -21,13 +21,18 @@ QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 STAT_COLUMNS = ["mean", "median", "q1", "q3", "iqr", "min", "max", "std"]
 
 
-def value_counts(df: DataFrame, group: list[str], value: str) -> DataFrame:
-    """One row per group and non-null value: ``v`` and its multiplicity ``c``."""
-    return (
-        df.filter(F.col(value).isNotNull() & ~F.isnan(value))
-        .groupBy(*group, F.col(value).alias("v"))
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+def value_counts(df: DataFrame, group: list[str], value: str, first: Column | None = None) -> DataFrame:
+    """One row per group and non-null value: ``v`` and its multiplicity ``c``.
+
+    With ``first``, rows whose value is null or NaN are kept as ``v`` null with ``c`` 0, and
+    ``_first`` holds the least ``first`` of each ``(group, v)``, so a group's order key and its
+    counts come from one aggregate.
+    """
+    valid = F.col(value).isNotNull() & ~F.isnan(value)
+    if first is None:
+        return df.filter(valid).groupBy(*group, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    v = F.when(valid, F.col(value))
+    return df.groupBy(*group, v.alias("v")).agg(F.count(v).alias("c"), F.min(first).alias("_first"))
 
 
 def _ranked(counts: DataFrame, group: list[str]) -> DataFrame:
@@ -40,7 +45,7 @@ def _ranked(counts: DataFrame, group: list[str]) -> DataFrame:
         hi_rank.alias("hi_rank"),
         (hi_rank - F.col("c")).alias("lo_rank"),
         n.alias("n"),
-        (F.sum(F.col("v") * F.col("c")).over(whole) / n).alias("mean"),
+        F.when(n > 0, F.sum(F.col("v") * F.col("c")).over(whole) / n).alias("mean"),
     )
 
 
@@ -70,6 +75,8 @@ def exact_quartiles(counts: DataFrame, group: list[str]) -> DataFrame:
     for name, p in QUARTILES:
         aggs += _interpolated(name, p)
     dev = F.col("c") * (F.col("v") - F.col("mean")) * (F.col("v") - F.col("mean"))
+    if "_first" in counts.columns:
+        aggs.append(F.min("_first").alias("_first"))
     out = ranked.groupBy(*group).agg(
         F.first("n").alias("n"),
         F.first("mean").alias("mean"),
@@ -83,35 +90,41 @@ def exact_quartiles(counts: DataFrame, group: list[str]) -> DataFrame:
         lo, hi, fr = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_fr_{name}")
         quartiles[name] = (lo + (hi - lo) * fr).alias(name)
     std = _sample_std(F.col("n"), F.col("_ss"), F.col("min"), F.col("max")).alias("std")
-    return out.select(*group, "n", "mean", quartiles["q1"], quartiles["median"], quartiles["q3"], "min", "max", std)
+    keys = ["_first"] if "_first" in counts.columns else []
+    return out.select(*group, "n", "mean", quartiles["q1"], quartiles["median"], quartiles["q3"], "min", "max", std, *keys)
 
 
 def summary_statistics(df: DataFrame, group: list[str], value: str, approximate: bool = False,
-                       accuracy: int = 10000) -> DataFrame:
+                       accuracy: int = 10000, first: Column | None = None) -> DataFrame:
     """Eight statistics of ``value`` per group, over non-null values.
 
     ``approximate`` uses ``percentile_approx`` for the quartiles (rank error at most n/accuracy);
-    mean, min, max and std stay exact. A group without values is absent here; callers that need
-    it join the result to their list of groups.
+    mean, min, max and std stay exact. Without ``first``, a group without values is absent.
+    With ``first``, every group is present (its statistics null when it has no values) and
+    ``_first`` is the least ``first`` over all its rows: the group's order key, computed in the
+    same pass as its statistics instead of in a second aggregate joined back.
     """
+    keys = ["_first"] if first is not None else []
     if not approximate:
-        quart = exact_quartiles(value_counts(df, group, value), group)
+        quart = exact_quartiles(value_counts(df, group, value, first), group)
     else:
-        clean = df.filter(F.col(value).isNotNull() & ~F.isnan(value))
-        quart = clean.groupBy(*group).agg(
-            F.count(value).alias("n"),
-            F.avg(value).alias("mean"),
-            F.percentile_approx(value, [p for _, p in QUARTILES], accuracy).alias("_q"),
-            F.min(value).alias("min"),
-            F.max(value).alias("max"),
-            F.stddev_samp(value).alias("std"),
+        v = F.when(F.col(value).isNotNull() & ~F.isnan(value), F.col(value))
+        rows = df.filter(v.isNotNull()) if first is None else df
+        quart = rows.groupBy(*group).agg(
+            F.count(v).alias("n"),
+            F.avg(v).alias("mean"),
+            F.percentile_approx(v, [p for _, p in QUARTILES], accuracy).alias("_q"),
+            F.min(v).alias("min"),
+            F.max(v).alias("max"),
+            F.stddev_samp(v).alias("std"),
+            *([F.min(first).alias("_first")] if first is not None else []),
         )
         quart = quart.select(
-            *group, "n", "mean", *[F.col("_q")[i].alias(name) for i, (name, _) in enumerate(QUARTILES)], "min", "max", "std"
+            *group, "n", "mean", *[F.col("_q")[i].alias(name) for i, (name, _) in enumerate(QUARTILES)], "min", "max", "std", *keys
         )
     stats = {c: F.col(c) for c in STAT_COLUMNS}
     stats["iqr"] = F.col("q3") - F.col("q1")
-    return quart.select(*group, *[value.alias(name) for name, value in stats.items()])
+    return quart.select(*group, *[expr.alias(name) for name, expr in stats.items()], *keys)
 
 
 def box_statistics(df: DataFrame, group: list[str], value: str) -> DataFrame:

@@ -306,9 +306,12 @@ def report_runtime_by_cohort(views: LogViews) -> DataFrame:
 # ----------------------------------------------------------- distributions
 
 
-def _with_stats(groups: DataFrame, values: DataFrame, key: list[str], value: str, approximate: bool) -> DataFrame:
-    stats = summary_statistics(values, key, value, approximate=approximate)
-    return join_null_safe(groups, stats, key, "left")
+def _ordered_stats(values: DataFrame, value: str, first: Column, approximate: bool,
+                   tie: list[Column] = ()) -> DataFrame:
+    """Statistics per label numbered by the least ``first`` of each label (then ``tie``); the
+    order key and the statistics come from one pass over ``values``."""
+    stats = summary_statistics(values, ["label"], value, approximate=approximate, first=first)
+    return _numbered(stats, [F.col("_first"), *tie]).select("label", "ord", *STAT_COLUMNS)
 
 
 def case_distribution_values(views: LogViews) -> DataFrame:
@@ -335,21 +338,15 @@ def report_case_distribution(views: LogViews, approximate: bool = False) -> Data
     phases, and within a cohort by approach, case and label; deploy before destroy.
     """
     values = case_distribution_values(views)
-    first = values.groupBy("label").agg(
-        F.min(F.struct("_cohort", "test_approach", "test_case", "label")).alias("_first")
-    )
-    groups = _numbered(first, [F.col("_first")]).select("label", "ord")
-    return _with_stats(groups, values, ["label"], "runtime_s", approximate).select("label", "ord", *STAT_COLUMNS)
+    first = F.struct("_cohort", "test_approach", "test_case", "label")
+    return _ordered_stats(values, "runtime_s", first, approximate)
 
 
 def report_stage_distribution(views: LogViews, approximate: bool = False) -> DataFrame:
     """Eight statistics of per-build stage totals; static stages first, each by first build."""
     totals = _stage_totals(views)
-    first = totals.groupBy("label").agg(
-        F.min(F.struct("_part", F.col("build"), "test_approach", "test_tool")).alias("_first")
-    )
-    groups = _numbered(first, [F.col("_first")]).select("label", "ord")
-    return _with_stats(groups, totals, ["label"], "runtime_s", approximate).select("label", "ord", *STAT_COLUMNS)
+    first = F.struct("_part", F.col("build"), "test_approach", "test_tool")
+    return _ordered_stats(totals, "runtime_s", first, approximate)
 
 
 def _cost_values(views: LogViews) -> DataFrame:
@@ -359,10 +356,7 @@ def _cost_values(views: LogViews) -> DataFrame:
 
 def report_cost_distribution(views: LogViews, approximate: bool = False) -> DataFrame:
     """Eight cost statistics per short case label of complete builds, cycles included."""
-    values = _cost_values(views)
-    first = values.groupBy("label").agg(F.min("test_case").alias("_first"))
-    groups = _numbered(first, [F.col("_first"), F.col("label")]).select("label", "ord")
-    return _with_stats(groups, values, ["label"], "cost_usd", approximate).select("label", "ord", *STAT_COLUMNS)
+    return _ordered_stats(_cost_values(views), "cost_usd", F.col("test_case"), approximate, [F.col("label")])
 
 
 def report_table(views: LogViews, digits: int = 2) -> DataFrame:
