@@ -170,6 +170,11 @@ def report_stage_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.report_stage_runtime(_views(spark, data_dir))
 
 
+def report_stage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean per-build runtime of each stage per revision, with the change from the previous one."""
+    return R.report_stage_trend(_views(spark, data_dir))
+
+
 def report_case_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean runtime per case over pooled cohorts, then deploy and destroy."""
     return R.report_case_runtime(_views(spark, data_dir))

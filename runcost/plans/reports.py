@@ -196,6 +196,41 @@ def report_stage_runtime(views: LogViews) -> DataFrame:
     )
 
 
+def report_stage_trend(views: LogViews) -> DataFrame:
+    """Mean per-build runtime of each stage per revision, to see which commits made a stage
+    slower or faster.
+
+    Revisions of a stage are numbered (``ord``) in the order of their first build; ``delta_s``
+    is the change of the mean from the stage's previous revision. A build counts under the
+    least revision among its rows of that stage (rows without one form a null revision). As in
+    the stage report, a build without the stage does not count as zero. Stage cohorts are the
+    same: static stages of recent builds, dynamic stages of complete builds with cycles folded.
+    """
+    cols = ["build", "revision", "test_approach", "test_tool", "runtime_s"]
+    stage_rows = views.static_stages().select(*cols).unionByName(views.dynamic_stages().select(*cols))
+    per_build = stage_rows.groupBy("build", "test_approach", "test_tool").agg(
+        F.sum("runtime_s").alias("runtime_s"), F.min("revision").alias("revision")
+    )
+    per_revision = per_build.groupBy("test_approach", "test_tool", "revision").agg(
+        F.min("build").alias("first_build"),
+        F.count(F.lit(1)).alias("builds"),
+        F.avg("runtime_s").alias("avg_runtime_s"),
+    )
+    # One row per stage and revision: the window holds a stage's revisions, not its rows.
+    by_build = Window.partitionBy("test_approach", "test_tool").orderBy("first_build")
+    return per_revision.select(
+        stage_label(F.col("test_tool"), F.col("test_approach")).alias("label"),
+        "test_approach",
+        "test_tool",
+        "revision",
+        "first_build",
+        "builds",
+        "avg_runtime_s",
+        F.row_number().over(by_build).cast("int").alias("ord"),
+        (F.col("avg_runtime_s") - F.lag("avg_runtime_s").over(by_build)).alias("delta_s"),
+    )
+
+
 def _pooled_cases(views: LogViews, with_cost: bool = False, static: bool = True) -> DataFrame:
     parts = []
     if static:

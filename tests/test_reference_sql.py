@@ -26,6 +26,7 @@ QUERIES = {
     "split_cost_cohort": J.split_cost_cohort,
     "label_measurements": J.label_measurements,
     "report_stage_runtime": J.report_stage_runtime,
+    "report_stage_trend": J.report_stage_trend,
     "report_case_runtime": J.report_case_runtime,
     "report_case_cost": J.report_case_cost,
     "report_runtime_by_cohort": J.report_runtime_by_cohort,

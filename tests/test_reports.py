@@ -64,3 +64,34 @@ def test_scan_does_not_depend_on_chunk_size(spark, chunk_rows):
     assert by_line[101][2:4] == (1, True) and by_line[103][2:4] == (1, True)
     assert by_line[104][2:4] == (2, False) and by_line[106][2:4] == (3, True) and by_line[108][2:4] == (None, None)
     assert by_line[3][1] == 1 and by_line[3][4] is True and by_line[100][4] is True
+
+
+def test_stage_trend_orders_revisions_by_first_build(spark):
+    # Static tfsec runs of builds above the cutoff; builds 150 and 153 share revision "b".
+    def row(build, revision, runtime):
+        return {"build": build, "revision": revision, "test_approach": 3, "test_tool": "tfsec", "runtime_s": runtime}
+
+    log = log_frame(
+        spark,
+        [
+            row(100, "old", 99.0),  # below the static cutoff: not counted
+            row(150, "b", 4.0),
+            row(150, "b", 2.0),
+            row(151, "a", 10.0),
+            row(152, None, 7.0),
+            row(153, "b", 8.0),
+            row(154, "c", 5.0),
+            row(154, "d", 1.0),  # a build counts under its least revision of the stage
+            row(155, "a", None),  # no runtime: not a stage row
+        ],
+    )
+    views = R.LogViews(log, rate_card(spark))
+    got = [tuple(r) for r in R.report_stage_trend(views).orderBy("ord").select("revision", "first_build", "builds", "avg_runtime_s", "ord", "delta_s").collect()]
+    assert got == [
+        ("b", 150, 2, 7.0, 1, None),
+        ("a", 151, 1, 10.0, 2, 3.0),
+        (None, 152, 1, 7.0, 3, -3.0),
+        ("c", 154, 1, 6.0, 4, -1.0),
+    ]
+    labels = {r.label for r in R.report_stage_trend(views).collect()}
+    assert labels == {"tfsec (TA3)"}
