@@ -95,3 +95,27 @@ def test_stage_trend_orders_revisions_by_first_build(spark):
     ]
     labels = {r.label for r in R.report_stage_trend(views).collect()}
     assert labels == {"tfsec (TA3)"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("kind", ["case", "stage", "cost"])
+def test_approximate_distribution_keeps_exact_moments(spark, data_root, folder, kind):
+    from runcost.plans import jobs as J
+
+    exact_job = getattr(J, f"report_{kind}_distribution")
+    approx_job = getattr(J, f"approx_{kind}_distribution")
+    data_dir = f"{data_root}/{folder}"
+    exact = {r.label: r for r in exact_job(spark, data_dir).collect()}
+    approx = {r.label: r for r in approx_job(spark, data_dir).collect()}
+    assert set(approx) == set(exact) and exact
+    for label, a in approx.items():
+        e = exact[label]
+        assert a.ord == e.ord
+        for name in ("mean", "min", "max", "std"):
+            x, y = getattr(a, name), getattr(e, name)
+            assert (x is None and y is None) or x == pytest.approx(y, rel=1e-9, abs=1e-12), (label, name)
+        if e.min is None:
+            assert a.q1 is None and a.median is None and a.q3 is None
+        else:
+            assert e.min <= a.q1 <= a.median <= a.q3 <= e.max
+            assert a.iqr == pytest.approx(a.q3 - a.q1)
