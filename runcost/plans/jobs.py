@@ -425,7 +425,7 @@ def export_merged_csv(spark: SparkSession, data_dir: str, warehouse: str | None
     registry = P.current_registry(spark, read_table(spark, data_dir, "schema_registry"), warehouse)
     out = f"{warehouse}/csv"
     P.export_merged_csv(spark, rows, registry, out)
-    headers = {r.version: r.header for r in registry.collect()}
+    headers = P.version_headers(registry)
     parts = [P.read_merged_text(spark, f"{out}/v{v}", v, headers[v]) for v in P.written_versions(spark, out)]
     if not parts:
         return spark.createDataFrame([], "schema_version int, build bigint, seq int, text string")
