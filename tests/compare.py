@@ -55,11 +55,6 @@ def _full(value):
     return value
 
 
-def normalized(rows, digits: int = 9) -> list[tuple]:
-    out = [tuple(_norm(v, digits) for v in row) for row in rows]
-    return sorted(out, key=lambda r: tuple((v is None, repr(v)) for v in r))
-
-
 def _paired(rows, digits: int) -> list[tuple]:
     """Rows at full precision, sorted on their values rounded to ``digits`` significant digits."""
     full = [tuple(_full(v) for v in row) for row in rows]
