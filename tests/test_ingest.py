@@ -212,3 +212,15 @@ def test_rows_of_a_stopped_run_stay_invisible(spark, scratch):
     assert P.collect_builds(spark, *args, scratch).count() == 5
     assert P.written_rows(spark, scratch).count() == 5
     assert P.collect_builds(spark, *args, scratch).count() == 0
+
+
+def test_schema_headers_are_read_only_within_the_limit(spark):
+    MAX_SCHEMA_VERSIONS, version_headers = P.MAX_SCHEMA_VERSIONS, P.version_headers
+
+    rows = [(v, f"h{v}") for v in range(1, MAX_SCHEMA_VERSIONS + 1)]
+    registry = spark.createDataFrame(rows + rows[:3], "version int, header string")
+    headers = version_headers(registry)
+    assert len(headers) == MAX_SCHEMA_VERSIONS and headers[7] == "h7"
+    too_many = spark.createDataFrame(rows + [(MAX_SCHEMA_VERSIONS + 1, "extra")], "version int, header string")
+    with pytest.raises(ValueError, match="schema versions"):
+        version_headers(too_many)
