@@ -202,7 +202,8 @@ def report_stage_trend(views: LogViews) -> DataFrame:
 
     Revisions of a stage are numbered (``ord``) in the order of their first build; ``delta_s``
     is the change of the mean from the stage's previous revision. A build counts under the
-    least revision among its rows of that stage (rows without one form a null revision). As in
+    least revision among its rows of that stage; a build none of whose rows of that stage has a
+    revision counts under a null revision. As in
     the stage report, a build without the stage does not count as zero. Stage cohorts are the
     same: static stages of recent builds, dynamic stages of complete builds with cycles folded.
     """
