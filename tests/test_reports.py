@@ -83,6 +83,8 @@ def test_stage_trend_orders_revisions_by_first_build(spark):
             row(154, "c", 5.0),
             row(154, "d", 1.0),  # a build counts under its least revision of the stage
             row(155, "a", None),  # no runtime: not a stage row
+            row(156, None, 2.0),  # a missing revision beside a present one: the build counts under "e"
+            row(156, "e", 3.0),
         ],
     )
     views = R.LogViews(log, rate_card(spark))
@@ -92,6 +94,7 @@ def test_stage_trend_orders_revisions_by_first_build(spark):
         ("a", 151, 1, 10.0, 2, 3.0),
         (None, 152, 1, 7.0, 3, -3.0),
         ("c", 154, 1, 6.0, 4, -1.0),
+        ("e", 156, 1, 5.0, 5, -1.0),
     ]
     labels = {r.label for r in R.report_stage_trend(views).collect()}
     assert labels == {"tfsec (TA3)"}
