@@ -29,8 +29,8 @@ TARGET_RECALL = 0.95
 #: Bytes of a sketch, and the share of equal ones from which documents join a family. A pair at the
 #: threshold falls short of it once in a thousand times.
 SKETCH, SKETCH_SHARE = 48, 0.6
-#: Documents in a block.
-BLOCK = 256
+#: Documents in a block, where sketches are compared and where texts are.
+SKETCH_BLOCK, TEXT_BLOCK = 1024, 256
 
 
 def path_depth(documents: int) -> int:
@@ -123,13 +123,13 @@ def _roots(near: np.ndarray) -> np.ndarray:
         root = low
 
 
-def _block_pairs(rows: DataFrame, group: str, member: str) -> DataFrame:
+def _block_pairs(rows: DataFrame, group: str, member: str, block: int) -> DataFrame:
     """Rows dealt to the pairs of blocks of their group, as columns ``g``, ``i``, ``j`` and ``own``.
 
     Groups have their size in column ``size``. Each pair of members meets in one block pair; members of
     the same block meet in (i, i).
     """
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    blocks = F.ceil(F.col("size") / block).cast("int")
     own = F.pmod(F.xxhash64(member, F.lit(7)), blocks).cast("int")
     dealt = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     return dealt.withColumn("g", F.col(group)).withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
@@ -140,7 +140,7 @@ def _bucket_families(sets: DataFrame) -> DataFrame:
     ends = sets.select("digest", F.explode(F.array_distinct("paths")).alias("path"))
     sizes = ends.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
     shared = ends.join(sizes, "path").join(sets.select("digest", "sketch"), "digest")
-    dealt = _block_pairs(shared, "path", "digest").select("g", "i", "j", "digest", "sketch")
+    dealt = _block_pairs(shared, "path", "digest", SKETCH_BLOCK).select("g", "i", "j", "digest", "sketch")
 
     def compare(key: tuple, rows: pa.RecordBatch) -> list[tuple]:
         digests = rows.column("digest").to_pylist()
@@ -161,7 +161,7 @@ def _family_links(texts: DataFrame, threshold: float) -> DataFrame:
     ``links`` sums the copies of the texts similar to ``a`` in one block pair; ``b`` is a text connected
     to ``a`` there, chosen so that the rows connect all that is similar.
     """
-    dealt = _block_pairs(texts, "family", "digest").select("g", "i", "j", "own", "digest", "copies", "text")
+    dealt = _block_pairs(texts, "family", "digest", TEXT_BLOCK).select("g", "i", "j", "own", "digest", "copies", "text")
 
     def compare(key: tuple, rows: pa.RecordBatch) -> list[tuple]:
         _, i, j = key
