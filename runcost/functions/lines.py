@@ -48,7 +48,7 @@ def renumbered_case(parts: Column) -> Column:
 def with_case_renumbered(line: Column, new_case: Column) -> Column:
     """The line with field 3 replaced by ``new_case`` when that is not null; else unchanged."""
     head = F.regexp_extract(line, r"^([^,]*,[^,]*,)", 1)
-    tail = F.regexp_extract(line, r"^[^,]*,[^,]*,[^,]*(.*)$", 1)
+    tail = F.regexp_extract(line, r"(?s)^[^,]*,[^,]*,[^,]*(.*)\z", 1)
     return F.when(new_case.isNotNull(), F.concat(head, new_case, tail)).otherwise(line)
 
 

@@ -95,7 +95,7 @@ def dynamic_stages(folded: DataFrame) -> DataFrame:
 
 def dynamic_costs(appended: DataFrame) -> DataFrame:
     """Dynamic test-case rows of complete builds plus cycle summaries (stored vs fresh cost)."""
-    return appended.filter(F.col("test_approach").isin(*S.DYNAMIC_APPROACHES) & (F.col("test_case") != S.NO_ID))
+    return appended.filter(F.col("test_approach").isin(*S.DYNAMIC_APPROACHES) & ~F.col("test_case").eqNullSafe(S.NO_ID))
 
 
 def split_cost_panels(costs: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def select_builds(folders: DataFrame, lo=None, hi=None) -> DataFrame:
 
 def unmerged_builds(folders: DataFrame, merged_builds: DataFrame) -> DataFrame:
     """Folders with no row at all in the merged log (metadata-only rows count as present)."""
-    return folders.join(merged_builds.select("build"), "build", "left_anti")
+    return folders.join(merged_builds.select("build").distinct(), "build", "left_anti")
 
 
 def successful_builds(dimension: DataFrame, files: DataFrame) -> DataFrame:

@@ -49,11 +49,16 @@ def scan_measurements(spark: SparkSession, data_dir: str, chunk_rows: int = S.DE
     )
 
 
-def filter_build_range(spark: SparkSession, data_dir: str, lo: int | None = S.STATIC_CUTOFF, hi: int | None = None) -> DataFrame:
-    """Log rows of builds in ``lo < build <= hi``."""
+def filter_build_range(spark: SparkSession, data_dir: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """Log rows of builds in ``lo < build <= hi``; either bound may be left out, but not both."""
     return C.filter_build_range(_log(spark, data_dir), lo, hi).select("line_no", "build")
 
 
+def recent_build_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows of the builds that the static reports cover."""
+    return filter_build_range(spark, data_dir, lo=S.STATIC_CUTOFF)
+
+
 def complete_builds(spark: SparkSession, data_dir: str, k: int = S.COMPLETE_CASE) -> DataFrame:
     """All log rows of builds that ran test case ``k``."""
     return C.complete_builds(scan_log(_log(spark, data_dir), complete_case=k)).select("line_no", "build")

@@ -99,7 +99,7 @@ dynamic_stages AS (
   SELECT * FROM folded WHERE complete AND runtime_s IS NOT NULL AND test_approach IN (5, 6)
 ),
 dynamic_costs AS (
-  SELECT * FROM appended WHERE complete AND test_approach IN (5, 6) AND test_case <> -1
+  SELECT * FROM appended WHERE complete AND test_approach IN (5, 6) AND test_case IS DISTINCT FROM -1
 ),
 case_rows AS (
   SELECT 1 AS cohort, line_no, build, test_case, test_approach, runtime_s, cost_usd, false AS is_cycle, CAST(NULL AS BIGINT[]) AS test_cases FROM static_cases

@@ -38,7 +38,7 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if master.startswith("local-cluster") or not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="runcost-")
     spark.sparkContext.setCheckpointDir(local)

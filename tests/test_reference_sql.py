@@ -8,7 +8,7 @@ from tests.compare import assert_same_rows
 
 QUERIES = {
     "scan_measurements": J.scan_measurements,
-    "filter_build_range": J.filter_build_range,
+    "filter_build_range": J.recent_build_range,
     "complete_builds": J.complete_builds,
     "tag_cycles": J.tag_cycles,
     "priced_cycles": J.priced_cycles_job,
