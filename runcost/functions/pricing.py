@@ -5,11 +5,10 @@ of ``s`` whole seconds (the runtime rounded down). The cost is the sum over reso
 ``hourly_usd * billed / 3600``, divided by ``split_by`` and rounded half up to 5 decimals.
 
 Resources that share a billing mode ``(increment_s, min_billed_s)`` are billed the same seconds,
-so the card is first reduced to one summed hourly price per mode. The modes are few (a card has a
-handful of billing schemes), their count is checked, and they are folded into one literal
-expression: pricing is a projection with no join. All money arithmetic is exact: prices are
-taken in millionths of a dollar and the total is kept as a decimal integer until the final
-rounding.
+so the card is first reduced to one summed hourly price per mode. The modes, a handful on a usual
+card, become one literal array that the pricing expression sums over: pricing is a projection with
+no join. All money arithmetic is exact: prices are taken in millionths of a dollar and the total is
+kept as a decimal integer until the final rounding.
 """
 
 from __future__ import annotations
@@ -19,29 +18,16 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of distinct billing modes folded into one pricing expression.
-MAX_BILLING_MODES = 256
-
 
 def billing_modes(rate_card: DataFrame) -> list[tuple[int, int, int]]:
-    """``(increment_s, min_billed_s, hourly price in millionths of a dollar)`` per billing mode.
-
-    One small aggregate, read on the driver; its size is checked against
-    :data:`MAX_BILLING_MODES`.
-    """
-    return _read_billing_modes(rate_card)
-
-
-def _read_billing_modes(rate_card: DataFrame) -> list[tuple[int, int, int]]:
+    """``(increment_s, min_billed_s, hourly price in millionths of a dollar)`` per billing mode, from
+    one small aggregate read on the driver."""
     modes = (
         rate_card.groupBy("increment_s", "min_billed_s")
         .agg(F.sum(F.col("hourly_usd").cast("decimal(38,6)")).alias("hourly_usd"))
         .orderBy("increment_s", "min_billed_s")
-        .limit(MAX_BILLING_MODES + 1)
         .collect()
     )
-    if len(modes) > MAX_BILLING_MODES:
-        raise ValueError(f"rate card has more than {MAX_BILLING_MODES} billing modes")
     out = []
     for row in modes:
         if row.increment_s is None or row.increment_s <= 0 or row.min_billed_s is None or row.hourly_usd is None:
@@ -50,12 +36,12 @@ def _read_billing_modes(rate_card: DataFrame) -> list[tuple[int, int, int]]:
     return out
 
 
-def billed_seconds(seconds: Column, increment_s: int, min_billed_s: int) -> Column:
+def billed_seconds(seconds: Column, increment_s: Column, min_billed_s: Column) -> Column:
     """Seconds one resource bills for a run of ``seconds`` whole seconds (a long column)."""
-    remainder = F.pmod(seconds, F.lit(increment_s))
-    whole_increments = ((seconds - remainder) / F.lit(increment_s)).cast("long")
+    remainder = F.pmod(seconds, increment_s)
+    whole_increments = ((seconds - remainder) / increment_s).cast("long")
     increments = whole_increments + F.when(remainder > 0, F.lit(1)).otherwise(F.lit(0))
-    return F.greatest(F.lit(min_billed_s).cast("long"), increments * F.lit(increment_s))
+    return F.greatest(min_billed_s.cast("long"), increments * increment_s)
 
 
 def price_expr(runtime_s: Column, modes: list[tuple[int, int, int]], split_by: int = 1) -> Column:
@@ -64,10 +50,14 @@ def price_expr(runtime_s: Column, modes: list[tuple[int, int, int]], split_by: i
         raise ValueError("split_by must be a positive integer")
     dec = "decimal(38,0)"
     seconds = F.floor(runtime_s).cast("long")
-    total = F.lit(0).cast(dec)
-    for increment_s, min_billed_s, micro_usd in modes:
-        billed = billed_seconds(seconds, increment_s, min_billed_s).cast(dec)
-        total = total + F.lit(micro_usd).cast(dec) * billed
+
+    def add(total: Column, mode: Column) -> Column:
+        billed = billed_seconds(seconds, mode["increment_s"], mode["min_billed_s"]).cast(dec)
+        return (total + mode["micro_usd"].cast(dec) * billed).cast(dec)
+
+    names = ("increment_s", "min_billed_s", "micro_usd")
+    rates = [F.struct(*[F.lit(v).cast("long").alias(n) for n, v in zip(names, mode, strict=True)]) for mode in modes]
+    total = F.aggregate(F.array(*rates), F.lit(0).cast(dec), add) if rates else F.lit(0).cast(dec)
     # total millionths of a dollar-hour / 3600 / split_by, in units of 1e-5 dollars, half up.
     denominator = F.lit(36000 * split_by).cast(dec)
     shifted = (total + F.lit(18000 * split_by).cast(dec)).cast(dec)

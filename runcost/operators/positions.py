@@ -130,7 +130,7 @@ def ordered_scan(
     return joined.select(*[c for c in joined.columns if c not in helper and c not in names], *values)
 
 
-def position_within(df: DataFrame, group: list[str], order: list[str], name: str, slices: int) -> DataFrame:
+def position_within(df: DataFrame, group: list[str], order: list[str], name: str, slices: int, dtype: str = "int") -> DataFrame:
     """Add ``name``: the 1-based position of each row within ``group`` ordered by ``order``.
 
     ``order`` must identify a row within its group. The rows are range-partitioned into
@@ -159,4 +159,4 @@ def position_within(df: DataFrame, group: list[str], order: list[str], name: str
         ).alias("_offset"),
     )
     joined = local.join(offsets, ["_group", "_slice"], "inner")
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_group", "_slice", "_local", "_offset")
+    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast(dtype)).drop("_group", "_slice", "_local", "_offset")

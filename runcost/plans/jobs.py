@@ -419,17 +419,41 @@ def collect_builds(spark: SparkSession, data_dir: str, warehouse: str | None = N
     )
 
 
+def _export(spark: SparkSession, data_dir: str, warehouse: str, out: str) -> DataFrame:
+    """Collect and export what is not exported yet; the registry with its headers."""
+    collect_builds(spark, data_dir, warehouse)
+    registry = P.current_registry(spark, read_table(spark, data_dir, "schema_registry"), warehouse)
+    P.export_merged_csv(spark, P.unexported_rows(spark, warehouse, out), registry, out)
+    return registry
+
+
+def extend_log(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Collect, then the merged log with the collected builds as typed rows, for the reports to read."""
+    warehouse = warehouse or new_run_dir(spark, "extend_log")
+    collect_builds(spark, data_dir, warehouse)
+    return P.extended_log(spark, _log(spark, data_dir), warehouse)
+
+
+def report_build_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each complete build costs, in build order: cycles priced once, other dynamic runs alone."""
+    return R.report_build_cost(_views(spark, data_dir))
+
+
+def report_leaked_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds that deployed infrastructure and never destroyed it, with its cost by the build's end."""
+    return R.report_leaked_deployments(_log(spark, data_dir), _rates(spark, data_dir))
+
+
 def export_merged_csv(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Collect, then append the merged rows as CSV text per schema version; the lines read back.
+    """Collect, then append all merged rows not yet exported as CSV text per schema version; the
+    lines read back.
 
     Each line read back carries the ``seq`` of the merged row it was written from: within a
     build, lines are written in ``seq`` order, so the p-th line is the build's p-th row.
     """
     warehouse = warehouse or new_run_dir(spark, "export_merged_csv")
-    rows = collect_builds(spark, data_dir, warehouse)
-    registry = P.current_registry(spark, read_table(spark, data_dir, "schema_registry"), warehouse)
     out = f"{warehouse}/csv"
-    P.export_merged_csv(spark, rows, registry, out)
+    registry = _export(spark, data_dir, warehouse, out)
     headers = P.version_headers(registry)
     parts = [P.read_merged_text(spark, f"{out}/v{v}", v, headers[v]) for v in P.written_versions(spark, out)]
     if not parts:
@@ -450,10 +474,10 @@ def export_merged_csv(spark: SparkSession, data_dir: str, warehouse: str | None
 def scan_merged_csv(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Collect, export as CSV text, and read the version-3 folder back as typed rows."""
     warehouse = warehouse or new_run_dir(spark, "scan_merged_csv")
-    rows = collect_builds(spark, data_dir, warehouse)
-    registry = P.current_registry(spark, read_table(spark, data_dir, "schema_registry"), warehouse)
-    P.export_merged_csv(spark, rows, registry, f"{warehouse}/csv")
-    return P.scan_merged_csv(spark, f"{warehouse}/csv/v3")
+    _export(spark, data_dir, warehouse, f"{warehouse}/csv")
+    if S.LOG_VERSION not in P.written_versions(spark, f"{warehouse}/csv"):
+        return spark.createDataFrame([], P.SCANNED_COLUMNS)
+    return P.scan_merged_csv(spark, f"{warehouse}/csv/v{S.LOG_VERSION}")
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runcost import schema as S
-from runcost.functions.pricing import billing_modes
+from runcost.functions.pricing import billing_modes, price_expr
 from runcost.functions.labels import case_id_text, case_label, phase_label, short_case_label, stage_label
 from runcost.functions.text import fixed_decimals
 from runcost.operators import cohorts as C
@@ -577,3 +577,56 @@ def cost_distribution_report(views: LogViews) -> DataFrame:
     stats = report_cost_distribution(views).withColumn("output", F.lit("cost_distribution"))
     boxes = report_cost_boxes(views).withColumn("output", F.lit("cost_boxes"))
     return stats.unionByName(boxes, allowMissingColumns=True)
+
+
+# ---------------------------------------------------------------- costs per build
+
+
+def report_build_cost(views: LogViews) -> DataFrame:
+    """Fresh cost of every complete build: each closed cycle priced once, other dynamic runs alone.
+
+    ``unpriced`` counts the cycles and runs without a cost, because a runtime is missing.
+    """
+    cycle = F.col("is_cycle")
+    priced = views.folded.where(F.col("test_approach").isin(*S.DYNAMIC_APPROACHES)).select(
+        "build", "is_cycle", F.when(cycle, F.col("cost_usd")).otherwise(price_expr(F.col("runtime_s"), views.modes)).cast("decimal(28,5)").alias("cost")
+    )
+    costs = priced.groupBy("build").agg(
+        F.count_if(cycle).alias("cycles"),
+        F.count_if(~cycle).alias("runs"),
+        F.count_if(F.col("cost").isNull()).alias("unpriced"),
+        F.sum(F.when(cycle, F.col("cost"))).alias("cycle_cost_usd"),
+        F.sum(F.when(~cycle, F.col("cost"))).alias("run_cost_usd"),
+        F.sum("cost").alias("cost_usd"),
+    )
+    builds = views.complete.groupBy("build").agg(F.min("build_start").alias("build_start")).join(costs, "build", "left")
+    slices = int(builds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = position_within(builds.withColumn("_all", F.lit(0)), ["_all"], ["build"], "ord", slices)
+    return placed.select(
+        "build",
+        "ord",
+        "build_start",
+        *[F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("cycles", "runs", "unpriced")],
+        *[F.col(c).cast("double").alias(c) for c in ("cycle_cost_usd", "run_cost_usd", "cost_usd")],
+    )
+
+
+def report_leaked_deployments(log: DataFrame, rate_card: DataFrame) -> DataFrame:
+    """Builds without a destroy after their last apply, and what the deployment had cost by their end.
+
+    ``runtime_s`` sums the apply and all rows after it; it is null, like the cost, if one has no runtime.
+    """
+    last = lambda tool: F.max(F.when(F.col("test_tool") == tool, F.col("line_no")))
+    ends = log.where(F.col("test_tool").isin(S.APPLY_TOOL, S.DESTROY_TOOL)).groupBy("build").agg(
+        last(S.APPLY_TOOL).alias("apply_line_no"), last(S.DESTROY_TOOL).alias("_destroyed")
+    )
+    leaks = ends.where("apply_line_no is not null and (_destroyed is null or _destroyed < apply_line_no)").drop("_destroyed")
+    at_apply = F.col("line_no") == F.col("apply_line_no")
+    runtime = F.when(~F.isnan("runtime_s"), F.col("runtime_s"))
+    after = log.join(leaks, "build").where("line_no >= apply_line_no").groupBy("build", "apply_line_no").agg(
+        F.max(F.when(at_apply, F.col("revision"))).alias("revision"),
+        F.max(F.when(at_apply, F.col("build_start"))).alias("build_start"),
+        F.count_if(~at_apply).cast("int").alias("runs"),
+        F.when(F.count(runtime) == F.count("*"), F.round(F.sum(runtime), 3)).alias("runtime_s"),
+    )
+    return after.withColumn("cost_usd", price_expr(F.col("runtime_s"), billing_modes(rate_card)))

@@ -92,6 +92,9 @@ SCHEMA_REGISTRY = T.StructType(
     ]
 )
 
+# The schema generation of the merged log itself.
+LOG_VERSION = 3
+
 # Typed columns of a version-3 merged CSV line, in file order.
 V3_FIELDS = (
     ("build", T.LongType()),

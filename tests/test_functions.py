@@ -65,6 +65,16 @@ def test_price_split_and_modes_merge(spark):
     assert df.select(price_expr(F.col("runtime_s"), modes, split_by=4)).first()[0] == 0.05
 
 
+def test_price_with_many_billing_modes(spark):
+    card = spark.createDataFrame(
+        [(f"r{i}", Decimal("0.360000"), 1, i) for i in range(300)],
+        "resource string, hourly_usd decimal(12,6), increment_s int, min_billed_s int",
+    )
+    df = spark.createDataFrame([(100.0,)], "runtime_s double")
+    billed = sum(max(i, 100) for i in range(300))
+    assert df.select(price_expr(F.col("runtime_s"), billing_modes(card))).first()[0] == pytest.approx(billed * 0.36 / 3600)
+
+
 def test_price_rejects_bad_split(spark):
     with pytest.raises(ValueError):
         price_expr(F.col("x"), [], split_by=0)

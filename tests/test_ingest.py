@@ -13,9 +13,10 @@ from runcost import schema as S
 from runcost.operators.cohorts import filter_build_range
 from runcost.operators.ingest import entry_count_gate, schema_versions, select_builds
 from runcost.plans import collect as P
+from runcost.plans import reports as R
 from runcost.sources import archives as A
 from runcost.streaming.incremental import run_incremental_ingest
-from tests.helpers import log_frame
+from tests.helpers import log_frame, rate_card
 
 V3 = "build,defect_category,test_case,test_approach,test_tool,runtime(seconds),costs(USD)"
 V2 = "build,defect_category,test_case,test_approach,test_tool,runtime(millis)"
@@ -214,13 +215,35 @@ def test_rows_of_a_stopped_run_stay_invisible(spark, scratch):
     assert P.collect_builds(spark, *args, scratch).count() == 0
 
 
-def test_schema_headers_are_read_only_within_the_limit(spark):
-    MAX_SCHEMA_VERSIONS, version_headers = P.MAX_SCHEMA_VERSIONS, P.version_headers
+def test_headers_of_many_schema_versions(spark):
+    rows = [(v, f"h{v}") for v in range(1, 1101)]
+    headers = P.version_headers(spark.createDataFrame(rows + rows[:3], "version int, header string"))
+    assert headers == dict(rows)
 
-    rows = [(v, f"h{v}") for v in range(1, MAX_SCHEMA_VERSIONS + 1)]
-    registry = spark.createDataFrame(rows + rows[:3], "version int, header string")
-    headers = version_headers(registry)
-    assert len(headers) == MAX_SCHEMA_VERSIONS and headers[7] == "h7"
-    too_many = spark.createDataFrame(rows + [(MAX_SCHEMA_VERSIONS + 1, "extra")], "version int, header string")
-    with pytest.raises(ValueError, match="schema versions"):
-        version_headers(too_many)
+
+def test_export_covers_rows_of_earlier_runs_once(spark, scratch):
+    P.collect_builds(spark, landed_archives(spark), landed_records(spark), merged_log(spark), base_registry(spark), scratch)
+    registry, out = P.current_registry(spark, base_registry(spark), scratch), f"{scratch}/csv"
+    pending = P.unexported_rows(spark, scratch, out)
+    assert pending.count() == 5
+    # A run that stopped after the first version.
+    P.export_merged_csv(spark, pending.where("schema_version = 2"), registry, out)
+    assert P.export_merged_csv(spark, P.unexported_rows(spark, scratch, out), registry, out) == [3, 4]
+    assert P.unexported_rows(spark, scratch, out).count() == 0
+
+
+def test_reports_cover_collected_builds(spark, scratch):
+    log = spark.createDataFrame(
+        [(5, 146, None, None, 3, "tfsec", 3.0, None, "0123456", 20231028165553, "00:01:00")], S.MEASUREMENT_LOG
+    )
+    P.collect_builds(spark, landed_archives(spark), landed_records(spark), log, base_registry(spark), scratch)
+    extended = P.extended_log(spark, log, scratch)
+    got = [(r.line_no, r.build, r.test_case, r.test_tool, r.runtime_s, r.cost_usd, r.corrupt) for r in extended.orderBy("line_no").collect()]
+    assert got == [
+        (5, 146, None, "tfsec", 3.0, None, False),
+        (6, 140, None, "tfsec", 7.0, None, False),
+        (7, 140, 7, "terraform test", 4.0, 0.1, False),
+        (8, 141, None, "terraform fmt", 0.0, None, False),
+    ]
+    views = R.LogViews(extended, rate_card(spark), R.ReportParams(cutoff=0))
+    assert {r.label: r.avg_runtime_s for r in R.report_stage_runtime(views).collect()}["tfsec (TA3)"] == 5.0

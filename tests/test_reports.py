@@ -122,3 +122,21 @@ def test_approximate_distribution_keeps_exact_moments(spark, data_root, folder,
         else:
             assert e.min <= a.q1 <= a.median <= a.q3 <= e.max
             assert a.iqr == pytest.approx(a.q3 - a.q1)
+
+
+def test_build_cost_prices_cycles_once_and_other_runs_alone(spark):
+    final = {"build": 150, "test_case": 14, "test_approach": 6, "test_tool": "terratest"}
+    rows = cycle_rows(150, "A:900 9/3:4 D:896") + [final | {"line_no": 10, "runtime_s": 1800.0}, final | {"line_no": 11}]
+    rows += cycle_rows(151, "A:900 D:600", start_line=20)
+    (row,) = R.report_build_cost(views(spark, rows)).collect()
+    assert (row.build, row.ord, row.cycles, row.runs, row.unpriced) == (150, 1, 1, 2, 1)
+    assert (row.cycle_cost_usd, row.run_cost_usd, row.cost_usd) == (0.118, 0.118, 0.236)
+
+
+def test_leaked_deployments_end_without_a_destroy(spark):
+    rows = cycle_rows(1, "A:900 9/3:4 D:600")
+    rows += cycle_rows(2, "D:5 A:900 9/3:900", start_line=10)
+    rows += cycle_rows(3, "A:900 A:900 D:600", start_line=20)
+    rows += cycle_rows(4, "A:900 D:600 A:nan", start_line=30)
+    got = R.report_leaked_deployments(log_frame(spark, rows), rate_card(spark)).orderBy("build").collect()
+    assert [(r.build, r.apply_line_no, r.runs, r.runtime_s, r.cost_usd) for r in got] == [(2, 11, 1, 1800.0, 0.118), (4, 32, 0, None, None)]
