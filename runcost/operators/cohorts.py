@@ -13,10 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runcost import schema as S
-from runcost.operators.cycles import append_cycle_totals, collapse_cycles
-from runcost.sources.log import scan_log
-
-_CASE_COLUMNS = ["line_no", "build", "test_case", "test_approach", "test_tool", "runtime_s"]
 
 
 def filter_build_range(log: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
@@ -36,20 +32,6 @@ def complete_builds(scanned: DataFrame) -> DataFrame:
     return scanned.filter(F.col("complete"))
 
 
-def folded_complete_log(log: DataFrame, rate_card: DataFrame, complete_case: int = S.COMPLETE_CASE,
-                        split_by: int = 1, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Complete builds (judged before folding) with every closed cycle collapsed."""
-    tagged = complete_builds(scan_log(log, chunk_rows, complete_case=complete_case, cycles=True))
-    return collapse_cycles(tagged, rate_card, split_by)
-
-
-def appended_complete_log(log: DataFrame, rate_card: DataFrame, complete_case: int = S.COMPLETE_CASE,
-                          split_by: int = 1, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Complete builds with each closed cycle's summary added after its destroy."""
-    tagged = complete_builds(scan_log(log, chunk_rows, complete_case=complete_case, cycles=True))
-    return append_cycle_totals(tagged, rate_card, split_by)
-
-
 def static_cases(scanned: DataFrame, cutoff: int = S.STATIC_CUTOFF) -> DataFrame:
     """Static test-case runs of builds above ``cutoff``; null runtimes stay."""
     return scanned.filter(
@@ -103,7 +85,3 @@ def split_cost_panels(costs: DataFrame) -> DataFrame:
     return costs.withColumn(
         "panel", F.when(F.col("test_case").isin(*S.SHARED_CYCLE_CASES), F.lit("net")).otherwise(F.lit("complete"))
     )
-
-
-def case_columns(df: DataFrame) -> DataFrame:
-    return df.select(*_CASE_COLUMNS)

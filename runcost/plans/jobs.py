@@ -80,12 +80,12 @@ def priced_cycles_job(spark: SparkSession, data_dir: str, split_by: int = 1) ->
 
 def collapse_cycles_job(spark: SparkSession, data_dir: str, split_by: int = 1) -> DataFrame:
     """The log with every closed cycle replaced by its summary at the apply's position."""
-    return collapse_cycles(scan_log(_log(spark, data_dir), cycles=True), _rates(spark, data_dir), split_by)
+    return collapse_cycles(scan_log(_log(spark, data_dir), cycles=True, whole_rows=True), _rates(spark, data_dir), split_by)
 
 
 def append_cycle_totals_job(spark: SparkSession, data_dir: str, split_by: int = 1) -> DataFrame:
     """The log with each closed cycle's summary added after its destroy."""
-    out = append_cycle_totals(scan_log(_log(spark, data_dir), cycles=True), _rates(spark, data_dir), split_by)
+    out = append_cycle_totals(scan_log(_log(spark, data_dir), cycles=True, whole_rows=True), _rates(spark, data_dir), split_by)
     return out.drop("build_start", "build_duration")
 
 

@@ -44,7 +44,7 @@ class LogViews:
 
     def __init__(self, log: DataFrame, rate_card: DataFrame, params: ReportParams = ReportParams(),
                  materialize_dir: str | None = None):
-        """``materialize_dir``, when given, receives the scanned log as a Parquet table that all
+        """``materialize_dir``, a folder not used before, receives the scanned log as a Parquet table that all
         views then read: the ordered scan and its shuffle run once however many reports follow,
         and each report reads only the columns it needs."""
         self.params = params
@@ -53,7 +53,7 @@ class LogViews:
         self._materialized = False
         if materialize_dir is not None:
             path = f"{materialize_dir}/scanned_log"
-            self.scanned.write.mode("overwrite").parquet(path)
+            self.scanned.write.parquet(path)
             self.scanned = self.scanned.sparkSession.read.parquet(path)
             self._materialized = True
 

@@ -42,29 +42,30 @@ def scan_log(
     chunk_rows: int = S.DEFAULT_CHUNK_ROWS,
     complete_case: int | None = None,
     cycles: bool = False,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """Normalized log rows with ``seq`` and, on request, ``complete`` and the cycle tags.
 
     Cycle tags are ``cycle_no`` (int), ``cycle_apply`` (the ``line_no`` of the cycle's apply, its
-    key), ``closed`` (boolean) and ``cycle_role`` (``apply``, ``inner`` or ``destroy``), all null
-    outside a cycle. ``chunk_rows`` bounds the rows of one window group; it never changes the
-    result.
+    key) and ``closed`` (boolean), all null outside a cycle. ``chunk_rows`` bounds the rows of one
+    window group; it never changes the result.
 
-    The columns the scan does not look at travel as one struct through its shuffle, so plans
-    that branch on the scanned log (kept rows and cycle summaries) ask the same columns of it
-    and Spark reuses one exchange for both.
+    Only the columns that the caller goes on to use are read and shuffled. Callers that want nearly all
+    of them, in several branches (kept rows and cycle summaries), set ``whole_rows``: the columns
+    then travel as one struct, every branch asks for the same, and Spark reuses one exchange.
     """
     if chunk_rows <= 0:
         raise ValueError("chunk_rows must be positive")
     rows = normalize_log(log)
     payload = [c for c in rows.columns if c not in _ORDER_COLUMNS]
-    packed = rows.select(*_ORDER_COLUMNS, F.struct(*payload).alias("_row"))
+    carried = rows.select(*_ORDER_COLUMNS, F.struct(*payload).alias("_row")) if whole_rows else rows
+    at = "_row." if whole_rows else ""
     is_apply = F.col("test_tool") == S.APPLY_TOOL
     is_destroy = F.col("test_tool") == S.DESTROY_TOOL
     line = F.col("line_no")
     aggregates = [Running("seq", "sum", F.lit(1), "prefix")]
     if complete_case is not None:
-        has_case = F.when(F.col("_row.test_case") == F.lit(complete_case), 1).otherwise(0)
+        has_case = F.when(F.col(f"{at}test_case") == F.lit(complete_case), 1).otherwise(0)
         aggregates.append(Running("_complete", "max", has_case, "total"))
     if cycles:
         aggregates += [
@@ -75,7 +76,7 @@ def scan_log(
             Running("_next_apply", "min", F.when(is_apply, line), "suffix_excl"),
         ]
     chunk = F.expr(f"line_no div {int(chunk_rows)}")
-    scanned = ordered_scan(packed, ["build"], chunk, ["line_no"], aggregates)
+    scanned = ordered_scan(carried, ["build"], chunk, ["line_no"], aggregates)
     extra = {"seq": F.col("seq").cast("int")}
     if complete_case is not None:
         extra["complete"] = F.col("_complete") == 1
@@ -86,15 +87,13 @@ def scan_log(
         closes = F.col("_next_destroy").isNotNull() & (
             F.col("_next_apply").isNull() | (F.col("_next_destroy") < F.col("_next_apply"))
         )
-        role = F.when(is_apply, F.lit("apply")).when(is_destroy, F.lit("destroy")).otherwise(F.lit("inner"))
         extra["cycle_no"] = F.when(in_cycle, F.col("_applies").cast("int"))
         extra["cycle_apply"] = F.when(in_cycle, F.col("_last_apply"))
         extra["closed"] = F.when(in_cycle, closes)
-        extra["cycle_role"] = F.when(in_cycle, role)
     return scanned.select(
         "line_no",
         "build",
-        *[F.col(f"_row.{c}").alias(c) for c in payload if c != "build"],
+        *[F.col(f"{at}{c}").alias(c) for c in payload],
         "test_tool",
         *[value.alias(name) for name, value in extra.items()],
     ).select(*[c for c in rows.columns], *extra.keys())

@@ -40,3 +40,9 @@ def test_log_windows_are_partitioned_by_build_and_chunk(spark, data_root):
     windows = re.findall(r"Window \[.*?\], \[(.*?)\]", plan)
     assert windows and all("build" in spec for spec in windows)
     assert any("_chunk" in spec for spec in windows)
+
+
+@pytest.mark.parametrize("job", [J.cohort_phases, J.report_stage_runtime], ids=lambda j: j.__name__)
+def test_log_scans_read_only_used_columns(spark, data_root, job):
+    scans = re.findall(r"ReadSchema: struct<line_no.*", plan_of(job(spark, f"{data_root}/sf0.001")))
+    assert scans and not [s for s in scans if re.search("build_start|build_duration|revision|cost_usd", s)]
