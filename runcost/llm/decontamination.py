@@ -1,13 +1,14 @@
 """Find passages of a benchmark in documents, edited ones included.
 
-Windows of each item's length slide over a document's words. A random walk embeds windows and items
-so that a small edit distance becomes a small Hamming distance (the CGK embedding); windows that agree
-with an item at a few sampled places of the embedding are then checked by exact edit distance.
+An edit breaks two of an item's pairs of neighbouring words at most. So of any 2 e + 1 pairs, one is left after
+e edits: the rarest ones of each item are looked up in the documents, and the words around each place are
+checked by exact edit distance if they hold enough pairs. No passage within the allowed edits is missed.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,9 +26,6 @@ from runcost.llm.text_columns import BODY, map_batches, slices
 SIMILARITY = 0.8
 #: Shorter items say too little to be told from common phrases; they are left out.
 MIN_WORDS = 5
-#: Places of the embedding that must agree in a run, and runs. Measured on items with as many edits as
-#: SIMILARITY admits, 12 runs reach a recall of 0.95.
-SAMPLED, RUNS = 2, 12
 #: Items that are searched for in one pass over the documents.
 ITEMS_A_PASS = 20_000
 
@@ -41,13 +39,13 @@ def word_pairs(words: np.ndarray) -> np.ndarray:
     return mixed(words[:-1]) ^ words[1:]
 
 
-def window_hashes(words: np.ndarray, starts: np.ndarray, stops: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def window_hashes(words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Hashes of windows by content and length, from running sums, so that repeats are checked once."""
     base = 0x9E3779B97F4A7C15
     powers = np.cumprod(np.r_[np.uint64(1), np.full(len(words), base, np.uint64)], dtype=np.uint64)
     inverse = np.cumprod(np.r_[np.uint64(1), np.full(len(words), pow(base, -1, 1 << 64), np.uint64)], dtype=np.uint64)
     sums = np.r_[np.uint64(0), np.cumsum(words * powers[:-1], dtype=np.uint64)]
-    return mixed((sums[stops] - sums[starts]) * inverse[starts] + mixed(lengths.astype(np.uint64)))
+    return mixed((sums[stops] - sums[starts]) * inverse[starts] + mixed((stops - starts).astype(np.uint64)))
 
 
 def best_match(item: list[int], text: list[int]) -> int:
@@ -73,39 +71,19 @@ def best_match(item: list[int], text: list[int]) -> int:
     return best
 
 
-def embedded_samples(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, run: int) -> np.ndarray:
-    """One hash per window of its length and the sampled places of its embedding in one run.
-
-    At each step, the walk puts out the word it stands on, and a random bit of that word and step decides
-    whether it moves to the next. Samples come from the first two steps per word, which the walk needs on
-    average; a window that ends before a sampled place matches nothing.
-    """
-    draws = (mixed(np.arange(SAMPLED, dtype=np.uint64), 1000 + run) >> np.uint64(11)) * 2.0**-53
-    places = np.floor(draws[:, None] * 2 * lengths).astype(np.int64)
-    keys = mixed(lengths.astype(np.uint64), run)
-    at = np.zeros(len(starts), dtype=np.int64)
-    last = places.max(axis=0)
-    for step in range(int(last.max(initial=-1)) + 1):
-        inside = at < lengths
-        word = np.where(inside, words[starts + np.minimum(at, lengths - 1)], mixed(starts.astype(np.uint64)))
-        for k in range(SAMPLED):
-            hit = places[k] == step
-            if hit.any():
-                keys[hit] = mixed(keys[hit] ^ word[hit], k)
-        at += inside & (mixed(word, step * RUNS + run) >> np.uint64(63)).astype(bool)
-    return keys
+def match_start(item: list[int], text: list[int], distance: int) -> int:
+    """The last place from which ``text`` still holds ``item`` at its least edit distance, ``distance``."""
+    return bisect_left(range(1, len(text) + 1), True, key=lambda start: best_match(item, text[start:]) > distance)
 
 
 @dataclass
 class Items:
-    """Benchmark items as word hashes, with the keys of their embeddings."""
+    """Benchmark items as word hashes, with their pairs of neighbouring words."""
 
     names: list
     words: list[np.ndarray]
-    known: np.ndarray  # sorted hashes of all their pairs of neighbouring words
-    lengths: np.ndarray  # distinct numbers of words
-    owned: np.ndarray  # per length and known pair, whether an item of that length has it
-    keys: list[tuple[np.ndarray, np.ndarray]]  # per run: sorted keys, and the item of each
+    known: np.ndarray  # sorted hashes of all pairs
+    pairs: np.ndarray  # the pairs of all items, one item after the other, as places in ``known``
 
     @classmethod
     def of(cls, names: list, texts: list[bytes]) -> Items | None:
@@ -115,44 +93,47 @@ class Items:
         if not kept:
             return None
         words = [parts[i] for i in kept]
-        lengths = np.array([len(w) for w in words])
-        flat = np.concatenate(words)
-        keys = []
-        for run in range(RUNS):
-            own = embedded_samples(flat, np.cumsum(lengths) - lengths, lengths, run)
-            order = np.argsort(own, kind="stable")
-            keys.append((own[order], order))
-        known = np.unique(np.concatenate([word_pairs(w) for w in words]))
-        distinct = np.unique(lengths)
-        owned = np.zeros((len(distinct), len(known)), dtype=bool)
-        for own in words:
-            owned[np.searchsorted(distinct, len(own)), np.searchsorted(known, word_pairs(own))] = True
-        return cls([names[i] for i in kept], words, known, distinct, owned, keys)
-
-    def windows(self, words: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and lengths of the windows with enough word pairs of items of their length.
-
-        An edit breaks two pairs at most. ``left`` gives the number of words from each place to its
-        document's end.
+        known, pairs = np.unique(np.concatenate([word_pairs(w) for w in words]), return_inverse=True)
+        return cls([names[i] for i in kept], words, known, pairs)
+
+    def stretches(self, words: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Items and the stretches (start, stop) of ``words`` that may hold them, in order.
+
+        ``begins`` and ``ends`` give the bounds of each word's document.
         """
+        sizes = np.array([len(w) for w in self.words])
+        edits = np.array([allowed_edits(n) for n in sizes.tolist()])
         pairs = word_pairs(words)
         place = np.minimum(np.searchsorted(self.known, pairs), len(self.known) - 1)
-        met = (self.known[place] == pairs) & (left[:-1] > 1)
-        total = np.r_[0, np.cumsum(met), met.sum()]
-        at = np.flatnonzero(met)
-        starts, lengths = [], []
-        for n, owned in zip(self.lengths.tolist(), self.owned, strict=True):
-            edits = allowed_edits(n)
-            # A document may end before the window does, by as many words as may be missing.
-            last = np.arange(len(words)) + np.minimum(n, left) - 1
-            found = np.flatnonzero((total[last] - total[:-1] >= n - 1 - 2 * edits) & (left >= n - edits))
-            if len(found):
-                own = at[owned[place[at]]]
-                shared = np.searchsorted(own, last[found]) - np.searchsorted(own, found)
-                found = found[shared >= n - 1 - 2 * edits]
-            starts.append(found)
-            lengths.append(np.full(len(found), n))
-        return np.concatenate(starts), np.concatenate(lengths)
+        at = np.flatnonzero((self.known[place] == pairs) & (ends[:-1] - np.arange(len(pairs)) > 1))
+        at = at[np.argsort(place[at], kind="stable")]
+        edges = np.searchsorted(place[at], np.arange(len(self.known) + 1))
+        seen = np.diff(edges)
+        # The rarest pairs of each item, by how often these documents have them.
+        first = np.cumsum(sizes - 1) - (sizes - 1)
+        of = np.repeat(np.arange(len(sizes)), sizes - 1)
+        order = np.lexsort((seen[self.pairs], of))
+        rare = order[np.arange(len(order)) - first[of] <= 2 * edits[of]]
+        times = seen[self.pairs[rare]]
+        pair = np.repeat(rare, times)
+        rank = np.arange(len(pair)) - np.repeat(np.cumsum(times) - times, times)
+        where, item = at[edges[self.pairs[pair]] + rank], of[pair]
+        start = where - (pair - first[item])
+        starts = np.maximum(start - edits[item], begins[where])
+        stops = np.minimum(start + sizes[item] + edits[item], ends[where])
+        item, starts, stops = np.unique(np.stack([item, starts, stops], axis=1), axis=0).T
+        # Enough pairs of any item must be there, then enough of items of this length.
+        met = np.sort(at)
+        held = lambda places, a, b: np.searchsorted(places, b - 1) - np.searchsorted(places, a)
+        enough = held(met, starts, stops) >= (sizes - 1 - 2 * edits)[item]
+        item, starts, stops = item[enough], starts[enough], stops[enough]
+        enough = np.zeros(len(item), dtype=bool)
+        for n in np.unique(sizes[item]).tolist():
+            owned = np.zeros(len(self.known), dtype=bool)
+            owned[self.pairs[sizes[of] == n]] = True
+            own = np.flatnonzero(sizes[item] == n)
+            enough[own] = held(met[owned[place[met]]], starts[own], stops[own]) >= n - 1 - 2 * allowed_edits(n)
+        return item[enough], starts[enough], stops[enough]
 
     def find(self, texts: list[bytes]) -> list[tuple[int, int, float, int]]:
         """Rows (text, item, similarity, first word) of each text's items, by their best places."""
@@ -160,28 +141,22 @@ class Items:
         if not len(words):
             return []
         ends = np.cumsum(counts)
-        left = np.repeat(ends, counts) - np.arange(len(words))
-        starts, lengths = self.windows(words, left)
-        stops = np.minimum(starts + lengths, starts + left[starts])
-        _, first, same = np.unique(window_hashes(words, starts, stops, lengths), return_index=True, return_inverse=True)
-        padded = np.r_[words, np.zeros(int(self.lengths.max()), np.uint64)]
-        pairs = [np.empty((0, 2), dtype=np.int64)]
-        for run, (keys, items) in enumerate(self.keys):
-            own = embedded_samples(padded, starts[first], lengths[first], run)
-            low, high = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right")
-            size = high - low
-            hit = np.repeat(np.arange(len(own)), size)
-            rank = np.arange(len(hit)) - np.repeat(np.cumsum(size) - size, size)
-            pairs.append(np.stack([hit, items[low[hit] + rank]], axis=1))
+        items, starts, stops = self.stretches(words, np.repeat(ends - counts, counts), np.repeat(ends, counts))
+        if not len(items):
+            return []
+        # Repeated passages are checked once.
+        contents = np.stack([items.astype(np.uint64), window_hashes(words, starts, stops)], axis=1)
+        _, first, same = np.unique(contents, axis=0, return_index=True, return_inverse=True)
         by_content = np.argsort(same, kind="stable")
         edges = np.searchsorted(same[by_content], np.arange(len(first) + 1))
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for content, item in np.unique(np.concatenate(pairs), axis=0).tolist():
-            own, at = self.words[item], first[content]
-            distance = best_match(own.tolist(), words[starts[at] : stops[at]].tolist())
+        for content, at in enumerate(first.tolist()):
+            item = int(items[at])
+            own, stretch = self.words[item].tolist(), words[starts[at] : stops[at]].tolist()
+            distance = best_match(own, stretch)
             if distance > allowed_edits(len(own)):
                 continue
-            places = starts[by_content[edges[content] : edges[content + 1]]]
+            places = starts[by_content[edges[content] : edges[content + 1]]] + match_start(own, stretch, distance)
             texts_of = np.searchsorted(ends, places, side="right")
             for text, place in zip(texts_of.tolist(), (places - ends[texts_of] + counts[texts_of]).tolist(), strict=True):
                 found = (1 - distance / len(own), -place)
@@ -192,8 +167,8 @@ class Items:
 def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row per document and benchmark item found in it: ``key``, ``item``, ``similarity``, ``first_word``.
 
-    ``similarity`` is one less the edits per word of the item in the window of its length that fits best, and
-    at least 0.8. Case and punctuation don't count. Null texts and items of fewer than five words match nothing. Repeated rows
+    ``similarity`` is one less the edits per word of the item (words replaced, inserted or left out) in the
+    passage that fits best, and at least 0.8; ``first_word`` is where that passage starts. Case and punctuation don't count. Null texts and items of fewer than five words match nothing. Repeated rows
     give repeated results. Large benchmarks take several passes.
     """
     schema = StructType(
