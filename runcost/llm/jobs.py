@@ -14,9 +14,11 @@ from runcost.llm.mixing import mix_sources
 from runcost.llm.quality import fit_line_labeller, judge_quality
 from runcost.llm.secret_scan import scan_secrets
 from runcost.llm.similarity_join import join_similar
+from runcost.llm.tables import stored
 from runcost.llm.token_counts import count_tokens
 from runcost.llm.toxicity import fit_examples, score_toxicity
 from runcost.llm.url_filter import ALLOW, BLOCK, filter_urls
+from runcost.llm.whitening import fit_whitening, is_finite_vector, vector_size, whiten
 
 URL_RULES = {
     "com/": ALLOW,
@@ -26,6 +28,11 @@ URL_RULES = {
     "net/fr/": BLOCK,
 }
 
+#: Steps per unit, and the offset, of the whole numbers that embeddings are rounded down to.
+EMBEDDING_STEPS, EMBEDDING_OFFSET = 64, 1_000_000
+#: Rounded entries stay within this, far beyond any embedding's, so that they are whole numbers of 64 bits.
+LARGEST_STEP = float(1 << 52)
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -91,3 +98,39 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that occurred before."""
     return deduplicate_lines(_table(spark, data_dir, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every usable embedding, one row each.
+
+    Embeddings are rounded down to steps of 1/64, and the components are fitted to the distinct
+    ones. Left out are embeddings that are null, hold a null or no finite number, or have another
+    length than most. ``whitened`` is null for components without variance, ``deviation`` where
+    the exact sum of squares exceeds 64 bits.
+    """
+    table = _table(spark, data_dir, "embeddings").select("vec_id", "embedding").where(is_finite_vector(F.col("embedding")))
+    size = vector_size(table, "embedding")
+
+    def step(entry: Column) -> Column:
+        whole = F.floor(F.least(F.greatest(entry.cast("double") * EMBEDDING_STEPS, F.lit(-LARGEST_STEP)), F.lit(LARGEST_STEP)))
+        return whole + F.lit(EMBEDDING_OFFSET).cast("long")
+
+    rows = table.where(F.size("embedding") == size).select("vec_id", F.transform("embedding", step).alias("x"))
+    model = fit_whitening(stored(rows.select("x").distinct(), "whitening"), "x", 16)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    n, sums = F.lit(model.rows).cast("long"), F.array(*[F.lit(s).cast("long") for s in model.sums])
+    gaps = F.zip_with("x", sums, lambda x, s: n * x - s)
+    square_sum = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    shares = F.array(*[F.lit(float(v / model.total_variance) if model.total_variance else 0.0) for v in model.variances])
+    white = whiten(rows.select("vec_id", "x", square_sum.alias("deviation")), model, "x", ["vec_id", "deviation"])
+    white = white.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return white.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("at")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
