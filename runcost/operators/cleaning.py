@@ -9,7 +9,7 @@ Each rule is a projection or a filter: the whole job is one pass without a shuff
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runcost.functions.lines import belongs_to_build, fields, renumbered_case, with_case_renumbered, zero_runtime
@@ -46,6 +46,17 @@ def validate_archive_lines(lines: DataFrame) -> DataFrame:
     return _renumbered(own.filter(~zero_runtime(F.col("_parts")))).drop("_parts", "_new_case")
 
 
+def count_kept_lines(files: DataFrame) -> DataFrame:
+    """Measurement files with ``kept``, how many of their lines cleaning keeps, counted without exploding them."""
+    lines = F.slice(F.split(F.col("body"), "\n", -1), 2, F.col("entries"))
+
+    def stays(piece: Column) -> Column:
+        line = F.regexp_replace(piece, "\r", "")
+        return belongs_to_build(line, F.col("build")) & ~zero_runtime(fields(line))
+
+    return files.withColumn("kept", F.size(F.filter(lines, stays)))
+
+
 def rejected_archive_lines(lines: DataFrame) -> DataFrame:
     """The lines cleaning drops, with their original text and ``reason``.
 

@@ -119,12 +119,12 @@ def ingest_audit(
     """One outcome per build folder, the first that applies of: already merged, not
     successful, file missing, wrong entry count, merged.
 
-    Columns: ``build, outcome, result, entries, other_csv``; ``kept`` is added by the caller once
-    the merged builds' lines are cleaned.
+    Columns: ``build, outcome, result, entries, kept, other_csv``, then ``header``, ``revision``,
+    ``build_start`` and ``build_duration`` of the build's files; ``kept`` is null unless merged.
     """
     merged = merged_builds.select("build").distinct().withColumn("_merged", F.lit(True))
-    results = dimension.select("build", "result")
-    counts = files.select("build", "entries", F.lit(True).alias("_has_file"))
+    results = dimension.select("build", "result", "revision", "build_start", "build_duration")
+    counts = files.select("build", "entries", "kept", "header", F.lit(True).alias("_has_file"))
     others = csv_names.filter(F.col("name") != "measurements.csv").groupBy("build").agg(
         F.sort_array(F.collect_list("name")).alias("other_csv")
     )
@@ -148,5 +148,10 @@ def ingest_audit(
         outcome.alias("outcome"),
         "result",
         F.col("entries").cast("int").alias("entries"),
+        F.when(outcome == OUTCOMES[4], F.col("kept")).cast("int").alias("kept"),
         F.coalesce(F.col("other_csv"), F.array().cast("array<string>")).alias("other_csv"),
+        "header",
+        "revision",
+        "build_start",
+        "build_duration",
     )

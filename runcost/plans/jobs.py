@@ -374,25 +374,23 @@ def select_builds(spark: SparkSession, data_dir: str, lo=None, hi=None) -> DataF
     return I.select_builds(_folders(spark, data_dir), lo, hi)
 
 
-def _plan(spark: SparkSession, data_dir: str, warehouse: str | None = None, lo=None, hi=None, entries=None) -> P.CollectPlan:
+def _decisions(spark: SparkSession, data_dir: str, warehouse: str | None = None, lo=None, hi=None, entries=None) -> DataFrame:
     log = _log(spark, data_dir)
-    registry = read_table(spark, data_dir, "schema_registry")
     merged = log if warehouse is None else P.already_merged(spark, log, warehouse)
-    if warehouse is not None:
-        registry = P.current_registry(spark, registry, warehouse)
-    return P.plan_collect(_archives(spark, data_dir), _records(spark, data_dir), merged, registry, lo, hi, entries)
+    return P.decide_builds(_archives(spark, data_dir), _records(spark, data_dir), merged, lo, hi, entries)
 
 
 def ingest_audit(spark: SparkSession, data_dir: str, lo=None, hi=None, entries: int | None = None) -> DataFrame:
     """One outcome per build folder: why it is merged or skipped."""
-    return _plan(spark, data_dir, lo=lo, hi=hi, entries=entries).audit
+    return _decisions(spark, data_dir, lo=lo, hi=hi, entries=entries).select(*P.AUDIT_COLUMNS)
 
 
 def schema_versions(spark: SparkSession, data_dir: str, warehouse: str | None = None, lo=None, hi=None,
                     entries: int | None = None) -> DataFrame:
     """Generation number of each header of the builds to merge; new headers are registered."""
     warehouse = warehouse or new_run_dir(spark, "schema_versions")
-    versions = _plan(spark, data_dir, warehouse, lo, hi, entries).versions
+    registry = P.current_registry(spark, read_table(spark, data_dir, "schema_registry"), warehouse)
+    versions = P.header_versions(_decisions(spark, data_dir, warehouse, lo, hi, entries), registry)
     versions.filter(F.col("is_new")).select("version", "header").write.mode("append").parquet(f"{warehouse}/registry")
     registered = spark.read.parquet(f"{warehouse}/registry").select("header", F.col("version").alias("_v"))
     # Report the versions as registered, so a rerun reads the same numbers back.
@@ -423,7 +421,7 @@ def _export(spark: SparkSession, data_dir: str, warehouse: str, out: str) -> Dat
     """Collect and export what is not exported yet; the registry with its headers."""
     collect_builds(spark, data_dir, warehouse)
     registry = P.current_registry(spark, read_table(spark, data_dir, "schema_registry"), warehouse)
-    P.export_merged_csv(spark, P.unexported_rows(spark, warehouse, out), registry, out)
+    P.export_merged_csv(spark, warehouse, registry, out)
     return registry
 
 
@@ -455,7 +453,7 @@ def export_merged_csv(spark: SparkSession, data_dir: str, warehouse: str | None
     out = f"{warehouse}/csv"
     registry = _export(spark, data_dir, warehouse, out)
     headers = P.version_headers(registry)
-    parts = [P.read_merged_text(spark, f"{out}/v{v}", v, headers[v]) for v in P.written_versions(spark, out)]
+    parts = [P.read_merged_text(spark, P.version_folder(out, v), v, headers[v]) for v in P.written_versions(spark, out)]
     if not parts:
         return spark.createDataFrame([], "schema_version int, build bigint, seq int, text string")
     lines = parts[0]
@@ -477,11 +475,11 @@ def scan_merged_csv(spark: SparkSession, data_dir: str, warehouse: str | None =
     _export(spark, data_dir, warehouse, f"{warehouse}/csv")
     if S.LOG_VERSION not in P.written_versions(spark, f"{warehouse}/csv"):
         return spark.createDataFrame([], P.SCANNED_COLUMNS)
-    return P.scan_merged_csv(spark, f"{warehouse}/csv/v{S.LOG_VERSION}")
+    return P.scan_merged_csv(spark, P.version_folder(f"{warehouse}/csv", S.LOG_VERSION))
 
 
-def incremental_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stream the landed files of ``data_dir`` into a warehouse folder; the merged rows."""
+def incremental_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None, steps: int = 3) -> DataFrame:
+    """Stream the landed files of ``data_dir`` into a warehouse folder, in ``steps`` by landing time; the merged rows."""
     warehouse = warehouse or new_run_dir(spark, "incremental_ingest")
     run_incremental_ingest(
         spark,
@@ -493,5 +491,6 @@ def incremental_ingest(spark: SparkSession, data_dir: str, warehouse: str | None
         f"{warehouse}/_checkpoint",
         archive_glob="archive_files.parquet",
         records_glob="build_records.parquet",
+        steps=steps,
     )
     return P.written_rows(spark, warehouse)

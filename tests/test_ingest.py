@@ -4,7 +4,9 @@ The build folders, measurement files and build records here are made up for the
 """
 
 import datetime as dt
+import glob
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from runcost.operators.ingest import entry_count_gate, schema_versions, select_b
 from runcost.plans import collect as P
 from runcost.plans import reports as R
 from runcost.sources import archives as A
-from runcost.streaming.incremental import run_incremental_ingest
+from runcost.streaming.incremental import process_landed_batch, run_incremental_ingest, store_log_builds
 from tests.helpers import log_frame, rate_card
 
 V3 = "build,defect_category,test_case,test_approach,test_tool,runtime(seconds),costs(USD)"
@@ -146,21 +148,20 @@ def test_collect_is_idempotent_and_audited(spark, scratch):
 
 
 def test_export_and_read_back(spark, scratch):
-    rows = P.collect_builds(spark, landed_archives(spark), landed_records(spark), merged_log(spark), base_registry(spark), scratch)
+    P.collect_builds(spark, landed_archives(spark), landed_records(spark), merged_log(spark), base_registry(spark), scratch)
     registry = P.current_registry(spark, base_registry(spark), scratch)
     out = f"{scratch}/csv"
-    assert P.export_merged_csv(spark, rows, registry, out) == [2, 3, 4]
-    for name in os.listdir(f"{out}/v3"):
-        if name.endswith(".csv"):
-            with open(f"{out}/v3/{name}") as handle:
-                assert handle.readline().rstrip("\n") == S.V3_HEADER
-    typed = P.scan_merged_csv(spark, f"{out}/v3").orderBy("build", "seq").collect()
+    assert P.export_merged_csv(spark, scratch, registry, out) == [2, 3, 4]
+    files = glob.glob(f"{P.version_folder(out, 3)}/**/part-*", recursive=True)
+    assert [line for file in files for line in open(file).read().splitlines() if line.startswith("build")] == [S.V3_HEADER] * len(files)
+    assert all(open(file).readline() == S.V3_HEADER + "\n" for file in files)
+    typed = P.scan_merged_csv(spark, P.version_folder(out, 3)).orderBy("build", "seq").collect()
     assert [(r.build, r.seq, r.test_case, r.runtime_s, r.revision, r.build_start, r.corrupt) for r in typed] == [
         (140, 1, -1, 7.0, "0123456", 20231028165553, False),
         (140, 2, 7, 4.0, "0123456", 20231028165553, False),
         (141, 1, -1, 0.0, "0123456", 20231028165553, False),
     ]
-    assert P.export_merged_csv(spark, rows.limit(0), registry, out) == []
+    assert P.export_merged_csv(spark, scratch, registry, out) == []
 
 
 def test_scan_merged_csv_flags_malformed_lines(spark, scratch):
@@ -204,15 +205,62 @@ def test_stream_matches_batch_across_restarts(spark, scratch):
     assert sorted(r.build for r in merged.collect()) == [140, 141, 142, 143, 144]
 
 
+def test_stream_admits_files_in_landing_order(spark, scratch):
+    """Three builds in far apart ranges; the record of the first lands last."""
+    days = {140: 1, 140 + P.RANGE_BUILDS: 2, 140 + 2 * P.RANGE_BUILDS: 3}
+    rows = [("archive", *measurements(b, V3, [f"{b},6,NA,3,tfsec,7,NA"])[:2], dt.datetime(2026, 1, day)) for b, day in days.items()]
+    rows += [("record", *record(b)[:2], dt.datetime(2026, 1, 4 if b == 140 else day)) for b, day in days.items()]
+    batch = spark.createDataFrame(rows, "kind string, path string, body string, landed_at timestamp")
+    log_builds = store_log_builds(merged_log(spark), scratch)
+    runs = process_landed_batch(spark, batch, log_builds, base_registry(spark), scratch, steps=6)
+    audit = {r.run_id: r.build for r in P.audit_rows(spark, scratch).collect()}
+    assert [audit.get(run) for run in runs] == [None, 140 + P.RANGE_BUILDS, 140 + 2 * P.RANGE_BUILDS, 140]
+    # The late record's step reads the landed files of its own range only.
+    landed = spark.read.parquet(f"{scratch}/landed").where(F.col("build_range").isin([0]))
+    assert "PartitionFilters: [isnotnull(build_range" in landed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rows_of_a_stopped_run_stay_invisible(spark, scratch):
-    args = (landed_archives(spark), landed_records(spark), merged_log(spark), base_registry(spark))
-    plan = P.plan_collect(args[0], args[1], args[2], args[3])
+    archives, records, log, registry = landed_archives(spark), landed_records(spark), merged_log(spark), base_registry(spark)
+    decisions = P.decide_builds(archives, records, log)
+    rows = P.merged_rows(archives, decisions, P.header_versions(decisions, registry))
     # A run that wrote its rows and stopped before writing its audit.
-    plan.rows.withColumn("run_id", F.lit("stopped")).write.partitionBy("schema_version").parquet(f"{scratch}/merged")
+    rows.withColumn("run_id", F.lit("stopped")).write.partitionBy("schema_version", "run_id").parquet(f"{scratch}/merged")
     assert P.written_rows(spark, scratch).count() == 0
-    assert P.collect_builds(spark, *args, scratch).count() == 5
+    args = (archives, records, log, registry, scratch)
+    assert P.collect_builds(spark, *args).count() == 5
     assert P.written_rows(spark, scratch).count() == 5
-    assert P.collect_builds(spark, *args, scratch).count() == 0
+    assert P.collect_builds(spark, *args).count() == 0
+
+
+def test_merged_rows_take_one_pass_over_the_file_bodies(spark, scratch):
+    landed_archives(spark).write.parquet(f"{scratch}/archives")
+    archives = spark.read.parquet(f"{scratch}/archives")
+    P.decide_builds(archives, landed_records(spark), merged_log(spark)).write.parquet(f"{scratch}/decisions")
+    decisions = spark.read.parquet(f"{scratch}/decisions")
+    plan = P.merged_rows(archives, decisions, P.header_versions(decisions, base_registry(spark)))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"ReadSchema: struct<path:string,body:string>", plan)) == 1
+
+
+def test_audit_keeps_the_latest_outcome(spark, scratch):
+    args = (merged_log(spark), base_registry(spark), scratch)
+    P.collect_builds(spark, landed_archives(spark), landed_records(spark).where("not path like '%/140/%'"), *args)
+    assert P.audit_rows(spark, scratch).where("build = 140").first().outcome == "not successful"
+    for _ in range(2):
+        P.collect_builds(spark, landed_archives(spark), landed_records(spark), *args)
+    assert {r.build: r.outcome for r in P.audit_rows(spark, scratch).collect()} == {
+        **dict.fromkeys(range(140, 145), "merged"), 145: "not successful", 146: "already merged", 147: "file missing"
+    }
+    assert spark.read.parquet(f"{scratch}/ingest_audit").count() == 9
+
+
+def test_unreadable_tables_are_not_taken_for_missing_ones(spark, scratch):
+    os.makedirs(f"{scratch}/ingest_audit")
+    assert P.committed_runs(spark, scratch) is None
+    with open(f"{scratch}/ingest_audit/part-0.parquet", "w") as handle:
+        handle.write("not a table")
+    with pytest.raises(Exception, match="footer|Parquet|parquet"):
+        P.committed_runs(spark, scratch)
 
 
 def test_headers_of_many_schema_versions(spark):
@@ -224,12 +272,10 @@ def test_headers_of_many_schema_versions(spark):
 def test_export_covers_rows_of_earlier_runs_once(spark, scratch):
     P.collect_builds(spark, landed_archives(spark), landed_records(spark), merged_log(spark), base_registry(spark), scratch)
     registry, out = P.current_registry(spark, base_registry(spark), scratch), f"{scratch}/csv"
-    pending = P.unexported_rows(spark, scratch, out)
-    assert pending.count() == 5
-    # A run that stopped after the first version.
-    P.export_merged_csv(spark, pending.where("schema_version = 2"), registry, out)
-    assert P.export_merged_csv(spark, P.unexported_rows(spark, scratch, out), registry, out) == [3, 4]
-    assert P.unexported_rows(spark, scratch, out).count() == 0
+    assert P.export_merged_csv(spark, scratch, registry, out, F.col("schema_version") == 2) == [2]
+    assert P.export_merged_csv(spark, scratch, registry, out) == [3, 4]
+    assert P.export_merged_csv(spark, scratch, registry, out) == []
+    assert sum(P.read_merged_text(spark, P.version_folder(out, v), v, h).count() for v, h in P.version_headers(registry).items()) == 5
 
 
 def test_reports_cover_collected_builds(spark, scratch):
