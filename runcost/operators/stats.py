@@ -2,19 +2,19 @@
 
 Exact quantiles are computed from value counts. Rows are first reduced to one row per
 ``(group, value)`` with a count, map-side before the shuffle; runtimes and costs repeat a lot,
-so this is far smaller than the data. A window over a group's distinct values then gives each
-value's rank range, and the values at the interpolation positions are picked by a conditional
-aggregate. Moments use the same counts, so every statistic comes from one reduced table.
+so this is far smaller than the data. Windows over ranges of a group's distinct values then give each
+value's rank range, so a group of all-distinct values spreads over many tasks, and the values at the
+interpolation positions are picked by a conditional aggregate. Moments use the same counts, so every statistic comes from one reduced table.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runcost.operators.positions import join_null_safe
+from runcost.operators.positions import Running, join_null_safe, ordered_scan
 
 
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
@@ -35,17 +35,40 @@ def value_counts(df: DataFrame, group: list[str], value: str, first: Column | No
     return df.groupBy(*group, v.alias("v")).agg(F.count(v).alias("c"), F.min(first).alias("_first"))
 
 
+#: Ranges that a doubling of the value is divided into.
+RANGES_PER_DOUBLING = 4096
+
+
+def value_range(v: Column) -> Column:
+    """A number that never falls as ``v`` rises: neighbouring values share it, values 0.025 % apart do not.
+
+    It is the piecewise linear logarithm of the value; those below a millionth share one range.
+    """
+    size = F.least(F.abs(v), F.lit(2.0**1000)) * F.lit(float(1 << 20))
+    doublings = F.floor(F.log2(size)).cast("double")
+    place = F.floor((doublings + size / F.pow(F.lit(2.0), doublings)) * RANGES_PER_DOUBLING)
+    return F.when(size < 1, F.lit(0)).otherwise(place * F.signum(v)).cast("long")
+
+
 def _ranked(counts: DataFrame, group: list[str]) -> DataFrame:
-    w = Window.partitionBy(*group).orderBy("v")
-    whole = Window.partitionBy(*group)
-    hi_rank = F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    n = F.sum("c").over(whole)
-    return counts.select(
-        "*",
-        hi_rank.alias("hi_rank"),
-        (hi_rank - F.col("c")).alias("lo_rank"),
-        n.alias("n"),
-        F.when(n > 0, F.sum(F.col("v") * F.col("c")).over(whole) / n).alias("mean"),
+    """Value counts with the 0-based ranks ``[lo_rank, hi_rank)`` of each value, and the group's ``n`` and ``mean``.
+
+    A group's values are ranked range by range, in many tasks; one small row per range gives the offsets.
+    """
+    keyed = counts.withColumn("_group", F.struct(*group))
+    ranges = F.coalesce(value_range(F.col("v")), F.lit(-(1 << 62)))
+    aggregates = [
+        Running("hi_rank", "sum", F.col("c"), "prefix"),
+        Running("n", "sum", F.col("c"), "total"),
+        Running("_sum", "sum", F.col("v") * F.col("c"), "total"),
+    ]
+    ranked = ordered_scan(keyed, ["_group"], ranges, ["v"], aggregates)
+    return ranked.select(
+        *counts.columns,
+        "hi_rank",
+        (F.col("hi_rank") - F.col("c")).alias("lo_rank"),
+        "n",
+        F.when(F.col("n") > 0, F.col("_sum") / F.col("n")).alias("mean"),
     )
 
 
@@ -133,17 +156,8 @@ def box_statistics(df: DataFrame, group: list[str], value: str) -> DataFrame:
     ``whisker_low`` is the smallest value at or above q1 − 1.5·iqr, ``whisker_high`` the largest at
     or below q3 + 1.5·iqr; ``outliers`` lists the values beyond, ascending, duplicates kept.
     """
-    # Quartiles are window columns over the ranked counts, so the counts feed one aggregate
-    # on their own partitioning and are not joined back to a separate summary.
-    ranked = _ranked(value_counts(df, group, value), group)
-    whole = Window.partitionBy(*group)
-    quartiles = []
-    for name, p in QUARTILES:
-        pos = (F.col("n") - 1) * F.lit(p)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        at_lo, at_hi = _value_at(lo).over(whole), _value_at(hi).over(whole)
-        quartiles.append((at_lo + (at_hi - at_lo) * (pos - lo)).alias(name))
-    marked = ranked.select("*", *quartiles)
+    counts = value_counts(df, group, value)
+    marked = join_null_safe(counts, exact_quartiles(counts, group).select(*group, "q1", "median", "q3"), group)
     iqr = F.col("q3") - F.col("q1")
     inside = (F.col("v") >= F.col("q1") - 1.5 * iqr) & (F.col("v") <= F.col("q3") + 1.5 * iqr)
     return marked.groupBy(*group).agg(

@@ -38,6 +38,17 @@ def _views(spark: SparkSession, data_dir: str, params: R.ReportParams = R.Report
     return R.LogViews(_log(spark, data_dir), _rates(spark, data_dir), params)
 
 
+def _stored_views(spark: SparkSession, data_dir: str, job: str, params: R.ReportParams = R.ReportParams(),
+                  metadata: bool = False, work_dir: str | None = None) -> R.LogViews:
+    """Views for jobs that use cycles in several places: the log is scanned, ordered and shuffled once into
+    ``work_dir``, by default a fresh folder. Without ``metadata``, revision, start and duration are not
+    read and stay null."""
+    log = _log(spark, data_dir)
+    if not metadata:
+        log = log.withColumns({c: F.lit(None).cast(log.schema[c].dataType) for c in ("revision", "build_start", "build_duration")})
+    return R.LogViews(log, _rates(spark, data_dir), params, materialize_dir=work_dir or new_run_dir(spark, job))
+
+
 # ------------------------------------------------------------------ log scans
 
 
@@ -85,7 +96,8 @@ def collapse_cycles_job(spark: SparkSession, data_dir: str, split_by: int = 1) -
 
 def append_cycle_totals_job(spark: SparkSession, data_dir: str, split_by: int = 1) -> DataFrame:
     """The log with each closed cycle's summary added after its destroy."""
-    out = append_cycle_totals(scan_log(_log(spark, data_dir), cycles=True, whole_rows=True), _rates(spark, data_dir), split_by)
+    views = _stored_views(spark, data_dir, "append_cycle_totals", metadata=True)
+    out = append_cycle_totals(views.scanned, views.rate_card, split_by, views.modes)
     return out.drop("build_start", "build_duration")
 
 
@@ -111,7 +123,7 @@ def report_cycle_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report labels of every row of the log with cycles collapsed."""
-    return R.label_measurements(_log(spark, data_dir), _rates(spark, data_dir))
+    return R.label_measurements(_stored_views(spark, data_dir, "label_measurements"))
 
 
 def stage_runtime_per_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +149,7 @@ def cohort_dynamic_net(spark: SparkSession, data_dir: str, threshold: float = S.
 
 def cohort_dynamic_standalone(spark: SparkSession, data_dir: str, threshold: float = S.NET_THRESHOLD_S) -> DataFrame:
     """Dynamic runs over the threshold in complete builds, cycles folded."""
-    return _views(spark, data_dir, R.ReportParams(threshold=threshold)).dynamic_standalone().select(*_FOLDED)
+    return _stored_views(spark, data_dir, "cohort_dynamic_standalone", R.ReportParams(threshold=threshold)).dynamic_standalone().select(*_FOLDED)
 
 
 def cohort_phases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,19 +164,19 @@ def cohort_static_stages(spark: SparkSession, data_dir: str, cutoff: int = S.STA
 
 def cohort_dynamic_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dynamic stage rows with a runtime in complete builds, cycles folded."""
-    return _views(spark, data_dir).dynamic_stages().select(*_FOLDED)
+    return _stored_views(spark, data_dir, "cohort_dynamic_stages").dynamic_stages().select(*_FOLDED)
 
 
 def cohort_dynamic_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dynamic test-case rows of complete builds plus priced cycle summaries."""
-    return _views(spark, data_dir).dynamic_costs().select(
+    return _stored_views(spark, data_dir, "cohort_dynamic_costs").dynamic_costs().select(
         "line_no", "is_cycle", "build", "test_case", "test_approach", "test_cases", "cost_usd"
     )
 
 
 def split_cost_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost cohort split into shared-cycle cases and complete cycles."""
-    return C.split_cost_panels(_views(spark, data_dir).dynamic_costs()).select("line_no", "is_cycle", "panel")
+    return C.split_cost_panels(_stored_views(spark, data_dir, "split_cost_cohort").dynamic_costs()).select("line_no", "is_cycle", "panel")
 
 
 # -------------------------------------------------------------------- reports
@@ -172,32 +184,32 @@ def split_cost_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_stage_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean runtime of every stage on an average build."""
-    return R.report_stage_runtime(_views(spark, data_dir))
+    return R.report_stage_runtime(_stored_views(spark, data_dir, "report_stage_runtime"))
 
 
 def report_stage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean per-build runtime of each stage per revision, with the change from the previous one."""
-    return R.report_stage_trend(_views(spark, data_dir))
+    return R.report_stage_trend(_stored_views(spark, data_dir, "report_stage_trend", metadata=True))
 
 
 def report_case_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean runtime per case over pooled cohorts, then deploy and destroy."""
-    return R.report_case_runtime(_views(spark, data_dir))
+    return R.report_case_runtime(_stored_views(spark, data_dir, "report_case_runtime"))
 
 
 def report_case_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean runtime and cost per dynamic case."""
-    return R.report_case_cost(_views(spark, data_dir))
+    return R.report_case_cost(_stored_views(spark, data_dir, "report_case_cost"))
 
 
 def report_runtime_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean runtime per case within each cohort."""
-    return R.report_runtime_by_cohort(_views(spark, data_dir))
+    return R.report_runtime_by_cohort(_stored_views(spark, data_dir, "report_runtime_by_cohort"))
 
 
 def avg_case_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean runtime per case label over the pooled case cohorts."""
-    return R.avg_case_runtime(_views(spark, data_dir))
+    return R.avg_case_runtime(_stored_views(spark, data_dir, "avg_case_runtime"))
 
 
 def avg_phase_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,87 +219,82 @@ def avg_phase_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case and phase cohorts stacked with their labels."""
-    return R.union_cohorts(_views(spark, data_dir))
+    return R.union_cohorts(_stored_views(spark, data_dir, "union_cohorts"))
 
 
 def ordered_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case and phase labels in report order."""
-    return R.ordered_labels(_views(spark, data_dir))
+    return R.ordered_labels(_stored_views(spark, data_dir, "ordered_labels"))
 
 
 def report_case_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight runtime statistics per case or phase label."""
-    return R.report_case_distribution(_views(spark, data_dir))
+    return R.report_case_distribution(_stored_views(spark, data_dir, "report_case_distribution"))
 
 
 def report_stage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight statistics of per-build stage totals."""
-    return R.report_stage_distribution(_views(spark, data_dir))
+    return R.report_stage_distribution(_stored_views(spark, data_dir, "report_stage_distribution"))
 
 
 def report_cost_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight cost statistics per short case label."""
-    return R.report_cost_distribution(_views(spark, data_dir))
+    return R.report_cost_distribution(_stored_views(spark, data_dir, "report_cost_distribution"))
 
 
 def approx_case_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case distribution with approximate quartiles."""
-    return R.report_case_distribution(_views(spark, data_dir), approximate=True)
+    return R.report_case_distribution(_stored_views(spark, data_dir, "approx_case_distribution"), approximate=True)
 
 
 def approx_stage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage distribution with approximate quartiles."""
-    return R.report_stage_distribution(_views(spark, data_dir), approximate=True)
+    return R.report_stage_distribution(_stored_views(spark, data_dir, "approx_stage_distribution"), approximate=True)
 
 
 def approx_cost_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost distribution with approximate quartiles."""
-    return R.report_cost_distribution(_views(spark, data_dir), approximate=True)
+    return R.report_cost_distribution(_stored_views(spark, data_dir, "approx_cost_distribution"), approximate=True)
 
 
 def report_table(spark: SparkSession, data_dir: str, digits: int = 2) -> DataFrame:
     """Case distribution statistics as fixed-decimal text."""
-    return R.report_table(_views(spark, data_dir), digits)
+    return R.report_table(_stored_views(spark, data_dir, "report_table"), digits)
 
 
 def report_runtime_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runtime against build per panel and label."""
-    return R.report_runtime_series(_views(spark, data_dir))
+    return R.report_runtime_series(_stored_views(spark, data_dir, "report_runtime_series"))
 
 
 def report_runtime_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves per panel and label."""
-    return R.report_runtime_density(_views(spark, data_dir))
+    return R.report_runtime_density(_stored_views(spark, data_dir, "report_runtime_density"))
 
 
 def report_runtime_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runtime box-and-whisker figures per panel and label."""
-    return R.report_runtime_boxes(_views(spark, data_dir))
+    return R.report_runtime_boxes(_stored_views(spark, data_dir, "report_runtime_boxes"))
 
 
 def report_cost_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost box-and-whisker figures per panel and short label."""
-    return R.report_cost_boxes(_views(spark, data_dir))
-
-
-def _shared_views(spark: SparkSession, data_dir: str, job: str, work_dir: str | None) -> R.LogViews:
-    work_dir = work_dir or new_run_dir(spark, job)
-    return R.LogViews(_log(spark, data_dir), _rates(spark, data_dir), R.ReportParams(), materialize_dir=work_dir)
+    return R.report_cost_boxes(_stored_views(spark, data_dir, "report_cost_boxes"))
 
 
 def avg_runtime_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """All average reports in one run, over the log scanned once into ``work_dir``."""
-    return R.avg_runtime_report(_shared_views(spark, data_dir, "avg_runtime_report", work_dir))
+    return R.avg_runtime_report(_stored_views(spark, data_dir, "avg_runtime_report", work_dir=work_dir))
 
 
 def runtime_distribution_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """All runtime distribution outputs in one run, over the log scanned once into ``work_dir``."""
-    return R.runtime_distribution_report(_shared_views(spark, data_dir, "runtime_distribution_report", work_dir))
+    return R.runtime_distribution_report(_stored_views(spark, data_dir, "runtime_distribution_report", work_dir=work_dir))
 
 
 def cost_distribution_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """All cost distribution outputs in one run, over the log scanned once into ``work_dir``."""
-    return R.cost_distribution_report(_shared_views(spark, data_dir, "cost_distribution_report", work_dir))
+    return R.cost_distribution_report(_stored_views(spark, data_dir, "cost_distribution_report", work_dir=work_dir))
 
 
 # ------------------------------------------------------------- archive side
@@ -434,7 +441,7 @@ def extend_log(spark: SparkSession, data_dir: str, warehouse: str | None = None)
 
 def report_build_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each complete build costs, in build order: cycles priced once, other dynamic runs alone."""
-    return R.report_build_cost(_views(spark, data_dir))
+    return R.report_build_cost(_stored_views(spark, data_dir, "report_build_cost", metadata=True))
 
 
 def report_leaked_deployments(spark: SparkSession, data_dir: str) -> DataFrame:

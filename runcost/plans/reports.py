@@ -45,9 +45,10 @@ class LogViews:
     def __init__(self, log: DataFrame, rate_card: DataFrame, params: ReportParams = ReportParams(),
                  materialize_dir: str | None = None):
         """``materialize_dir``, a folder not used before, receives the scanned log as a Parquet table that all
-        views then read: the ordered scan and its shuffle run once however many reports follow,
-        and each report reads only the columns it needs."""
+        views then read: the ordered scan and its shuffle run once however many views and reports follow,
+        and each reads only the columns it needs. Values of the chart panels are stored there too."""
         self.params = params
+        self._dir = materialize_dir
         self.rate_card = rate_card
         self._log = log
         self._materialized = False
@@ -83,6 +84,15 @@ class LogViews:
     def appended(self) -> DataFrame:
         return append_cycle_totals(self.complete, self.rate_card, self.params.split_by, self.modes)
 
+    @cached_property
+    def panels(self) -> DataFrame:
+        """Values of the chart panels, see :func:`runtime_panels`."""
+        panels = runtime_panels(self)
+        if self._dir is None:
+            return panels
+        panels.write.parquet(f"{self._dir}/panels")
+        return panels.sparkSession.read.schema(panels.schema).parquet(f"{self._dir}/panels")
+
     # Cohorts.
     def static_cases(self) -> DataFrame:
         return C.static_cases(self.rows, self.params.cutoff)
@@ -443,7 +453,7 @@ def runtime_panels(views: LogViews, stages: bool = True) -> DataFrame:
 
 def report_runtime_series(views: LogViews, slices: int | None = None) -> DataFrame:
     """Runtime against build, one series per panel and label, numbered by build then line."""
-    panels = runtime_panels(views)
+    panels = views.panels
     n = slices or int(panels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranked = position_within(panels, ["panel", "label"], ["build", "line_no", "stage_approach", "stage_tool"], "ord", n)
     return ranked.select("panel", "label", "ord", "build", "runtime_s")
@@ -451,14 +461,14 @@ def report_runtime_series(views: LogViews, slices: int | None = None) -> DataFra
 
 def report_runtime_density(views: LogViews, points: int = 100) -> DataFrame:
     """Density curve of each panel and label, the data of a violin chart."""
-    return density_curves(runtime_panels(views), ["panel", "label"], "runtime_s", points).select(
+    return density_curves(views.panels, ["panel", "label"], "runtime_s", points).select(
         "panel", "label", "point", "x", "density"
     )
 
 
 def report_runtime_boxes(views: LogViews) -> DataFrame:
     """Box-and-whisker figures per label for static stages and cases, standalone with phases, net."""
-    panels = runtime_panels(views).filter(F.col("panel") != "dynamic_stages")
+    panels = views.panels.filter(F.col("panel") != "dynamic_stages")
     return box_statistics(panels, ["panel", "label"], "runtime_s")
 
 
@@ -522,10 +532,9 @@ def report_build_durations(log: DataFrame) -> DataFrame:
     return join_null_safe(groups, stats, ["label"], "left").select("label", "ord", "builds", *STAT_COLUMNS)
 
 
-def label_measurements(log: DataFrame, rate_card: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
+def label_measurements(views: LogViews) -> DataFrame:
     """The report labels of every row of the log with cycles collapsed."""
-    tagged = scan_log(log, params.chunk_rows, cycles=True)
-    folded = collapse_cycles(tagged, rate_card, params.split_by)
+    folded = collapse_cycles(views.scanned, views.rate_card, views.params.split_by, views.modes)
     text = case_id_text(F.col("test_case"), F.col("test_cases"), F.col("is_cycle"))
     return folded.select(
         "line_no",

@@ -42,7 +42,14 @@ def test_log_windows_are_partitioned_by_build_and_chunk(spark, data_root):
     assert any("_chunk" in spec for spec in windows)
 
 
-@pytest.mark.parametrize("job", [J.cohort_phases, J.report_stage_runtime], ids=lambda j: j.__name__)
-def test_log_scans_read_only_used_columns(spark, data_root, job):
-    scans = re.findall(r"ReadSchema: struct<line_no.*", plan_of(job(spark, f"{data_root}/sf0.001")))
+def test_log_scans_read_only_used_columns(spark, data_root):
+    scans = re.findall(r"ReadSchema: struct<line_no.*", plan_of(J.cohort_phases(spark, f"{data_root}/sf0.001")))
     assert scans and not [s for s in scans if re.search("build_start|build_duration|revision|cost_usd", s)]
+
+
+@pytest.mark.parametrize("job", [J.report_stage_runtime, J.report_case_cost, J.report_runtime_by_cohort], ids=lambda j: j.__name__)
+def test_reports_scan_and_shuffle_the_log_once(spark, data_root, job):
+    """The ordered log is stored before the report reads it for kept rows and cycle summaries."""
+    plan = plan_of(job(spark, f"{data_root}/sf0.001"))
+    assert "measurement_log.parquet" not in plan and "Window [" not in plan.replace("Window [row_number", "")
+    assert "revision" not in "".join(re.findall("ReadSchema: .*", plan))

@@ -4,8 +4,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from runcost.operators.stats import box_statistics, density_curves, summary_statistics
+from runcost.operators.stats import box_statistics, density_curves, summary_statistics, value_range
 
 
 def frame(spark, groups):
@@ -88,3 +89,16 @@ def test_box_statistics_keep_a_null_group(spark):
     assert (got[None].q1, got[None].median, got[None].q3, list(got[None].outliers)) == (2.0, 2.0, 3.0, [40.0])
     assert got[None].whisker_low == 1.0 and got[None].whisker_high == 3.0
     assert list(got["x"].outliers) == [] and got["x"].whisker_low == 5.0
+
+
+def test_value_ranges_never_fall_and_split_a_group(spark):
+    """A label whose 20,000 runtimes all differ is ranked in many ranges, none with a large share of it."""
+    rng = np.random.default_rng(5)
+    ends = [0.0, 1e-9, -1e-9, 1e300, -1e300, *(2.0**k * (1 + e) for k in range(-8, 9) for e in (-1e-16, 0, 1e-15))]
+    values = sorted([*rng.lognormal(4, 1, 20_000), *(-rng.lognormal(0, 2, 100)), *ends])
+    df = frame(spark, {"a": values})
+    ranges = [r.at for r in df.orderBy("v").select(value_range(F.col("v")).alias("at")).collect()]
+    assert ranges == sorted(ranges)
+    assert max(np.unique(ranges, return_counts=True)[1]) < 60
+    got = summary_statistics(df, ["g"], "v").first()
+    assert [got.q1, got.median, got.q3] == pytest.approx(list(np.quantile(values, [0.25, 0.5, 0.75])))
