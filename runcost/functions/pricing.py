@@ -44,10 +44,15 @@ def billed_seconds(seconds: Column, increment_s: Column, min_billed_s: Column) -
     return F.greatest(min_billed_s.cast("long"), increments * increment_s)
 
 
-def price_expr(runtime_s: Column, modes: list[tuple[int, int, int]], split_by: int = 1) -> Column:
-    """Cost in USD of a run lasting ``runtime_s`` seconds; null for a null or NaN runtime."""
-    if split_by <= 0:
-        raise ValueError("split_by must be a positive integer")
+def price_expr(runtime_s: Column, modes: list[tuple[int, int, int]], split_by: int | Column = 1) -> Column:
+    """Cost in USD of a run lasting ``runtime_s`` seconds; null for a null or NaN runtime.
+
+    ``split_by``, a positive number or a column of them, divides the cost.
+    """
+    if not isinstance(split_by, Column):
+        if split_by <= 0:
+            raise ValueError("split_by must be a positive integer")
+        split_by = F.lit(split_by)
     dec = "decimal(38,0)"
     seconds = F.floor(runtime_s).cast("long")
 
@@ -59,8 +64,8 @@ def price_expr(runtime_s: Column, modes: list[tuple[int, int, int]], split_by: i
     rates = [F.struct(*[F.lit(v).cast("long").alias(n) for n, v in zip(names, mode, strict=True)]) for mode in modes]
     total = F.aggregate(F.array(*rates), F.lit(0).cast(dec), add) if rates else F.lit(0).cast(dec)
     # total millionths of a dollar-hour / 3600 / split_by, in units of 1e-5 dollars, half up.
-    denominator = F.lit(36000 * split_by).cast(dec)
-    shifted = (total + F.lit(18000 * split_by).cast(dec)).cast(dec)
+    denominator = (split_by * 36000).cast(dec)
+    shifted = (total + (split_by * 18000).cast(dec)).cast(dec)
     units = ((shifted - F.pmod(shifted, denominator)) / denominator).cast(dec)
     cost = (units / F.lit(100000).cast(dec)).cast("double")
     valid = runtime_s.isNotNull() & ~F.isnan(runtime_s)

@@ -18,10 +18,13 @@ from runcost.plans import reports as R
 from runcost.operators import cleaning as Cl
 from runcost.operators.positions import Running, ordered_scan
 from runcost.operators import ingest as I
+from runcost.operators import repeats
 from runcost.plans import collect as P
+from runcost.plans import verify as V
 from runcost.session import new_run_dir
 from runcost.sources import archives as A
 from runcost.sources.log import scan_log
+from runcost.sources.merged_csv import number_rows, read_log_csv
 from runcost.sources.tables import read_table
 from runcost.streaming.incremental import run_incremental_ingest
 
@@ -444,6 +447,34 @@ def report_build_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.report_build_cost(_stored_views(spark, data_dir, "report_build_cost", metadata=True))
 
 
+def report_category_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What finding each defect category costs by test approach, shared deployments split among their tests."""
+    return R.report_category_cost(_stored_views(spark, data_dir, "report_category_cost"))
+
+
+def drop_repeated_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's rows without further copies of builds that were merged more than once."""
+    return repeats.drop_repeated_blocks(_log(spark, data_dir)).select("line_no", "build", "copies")
+
+
+def verify_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merged build against the archived file it came from."""
+    return V.verify_log(_log(spark, data_dir), _archives(spark, data_dir), _records(spark, data_dir), read_table(spark, data_dir, "schema_registry"))
+
+
+def flag_slow_builds(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Collect, then each stage of the collected builds against its usual runtime in the merged log."""
+    warehouse = warehouse or new_run_dir(spark, "flag_slow_builds")
+    collect_builds(spark, data_dir, warehouse)
+    log = _log(spark, data_dir)
+    return V.flag_slow_builds(P.collected_log(spark, log, warehouse), log)
+
+
+def load_merged_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """A log kept as comma-separated files in ``folder``, with each row's position in its build."""
+    return number_rows(read_log_csv(spark, folder))
+
+
 def report_leaked_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds that deployed infrastructure and never destroyed it, with its cost by the build's end."""
     return R.report_leaked_deployments(_log(spark, data_dir), _rates(spark, data_dir))

@@ -620,6 +620,41 @@ def report_build_cost(views: LogViews) -> DataFrame:
     )
 
 
+def report_category_cost(views: LogViews) -> DataFrame:
+    """Mean runtime and cost of finding each defect category, by test approach.
+
+    A dynamic run inside a closed cycle carries its share of the deployment: the runtimes of apply and
+    destroy, and the cost of the whole cycle, are divided by the number of test cases in the cycle. Other
+    dynamic runs stand alone, and static runs cost nothing. A run whose share is unknown, because a
+    runtime is missing, counts as a run but not in the mean.
+    """
+    phase = F.col("test_tool").isin(S.APPLY_TOOL, S.DESTROY_TOOL)
+    cycles = views.complete.where("closed").groupBy("build", "cycle_apply").agg(
+        F.when(F.count("runtime_s") == F.count("*"), F.sum("runtime_s")).alias("_whole"),
+        F.when(F.count(F.when(phase, F.col("runtime_s"))) == F.count_if(phase), F.sum(F.when(phase, F.col("runtime_s")))).alias("_phases"),
+        F.count_if(~F.coalesce(phase, F.lit(False)) & (F.col("test_case") != S.NO_ID)).alias("_cases"),
+    )
+    run = (F.col("test_case") != S.NO_ID) & F.col("test_approach").isin(*S.DYNAMIC_APPROACHES) & ~F.coalesce(phase, F.lit(False))
+    runs = views.complete.where(run).withColumn("cycle_apply", F.when(F.col("closed"), F.col("cycle_apply")))
+    shared = F.col("_cases").isNotNull()
+    dynamic = runs.join(cycles, ["build", "cycle_apply"], "left").select(
+        "build",
+        "defect_category",
+        "test_approach",
+        F.when(shared, F.col("runtime_s") + F.col("_phases") / F.col("_cases")).otherwise(F.col("runtime_s")).alias("runtime_s"),
+        price_expr(F.when(shared, F.col("_whole")).otherwise(F.col("runtime_s")), views.modes, F.coalesce("_cases", F.lit(1))).alias("cost_usd"),
+    )
+    static = views.static_cases().select("build", "defect_category", "test_approach", "runtime_s", F.lit(None).cast("double").alias("cost_usd"))
+    # Totals per build first, so that builds are counted without a second shuffle of the runs.
+    group = ["defect_category", "test_approach"]
+    per_build = static.unionByName(dynamic).groupBy(*group, "build").agg(
+        F.count("*").alias("runs"),
+        *[f(c).alias(f"_{n}_{c}") for c in ("runtime_s", "cost_usd") for n, f in (("sum", F.sum), ("n", F.count))],
+    )
+    mean = lambda c: F.try_divide(F.sum(f"_sum_{c}"), F.sum(f"_n_{c}")).alias(f"avg_{c}")
+    return per_build.groupBy(*group).agg(F.sum("runs").alias("runs"), F.count("*").alias("builds"), mean("runtime_s"), mean("cost_usd"))
+
+
 def report_leaked_deployments(log: DataFrame, rate_card: DataFrame) -> DataFrame:
     """Builds without a destroy after their last apply, and what the deployment had cost by their end.
 
