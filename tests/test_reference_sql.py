@@ -63,6 +63,10 @@ QUERIES = {
     "ordered_labels": J.ordered_labels,
     "report_cycle_costs": J.report_cycle_costs,
     "report_build_durations": J.report_build_durations,
+    "verify_log": J.verify_log,
+    "flag_slow_builds": J.flag_slow_builds,
+    "report_category_cost": J.report_category_cost,
+    "drop_repeated_blocks": J.drop_repeated_blocks,
 }
 
 
