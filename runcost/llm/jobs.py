@@ -11,12 +11,12 @@ from runcost.llm.decontamination import find_passages
 from runcost.llm.language import fit_languages, identify_language
 from runcost.llm.line_dedup import deduplicate_lines
 from runcost.llm.mixing import mix_sources
-from runcost.llm.quality import fit_line_labeller, judge_quality
+from runcost.llm.quality import MAX_FIT_DOCS, fit_line_labeller, judge_quality
 from runcost.llm.secret_scan import scan_secrets
 from runcost.llm.similarity_join import join_similar
-from runcost.llm.tables import stored
+from runcost.llm.tables import labelled_texts, stored
 from runcost.llm.token_counts import count_tokens
-from runcost.llm.toxicity import fit_examples, score_toxicity
+from runcost.llm.toxicity import MAX_EXAMPLES, fit_examples, score_toxicity
 from runcost.llm.url_filter import ALLOW, BLOCK, filter_urls
 from runcost.llm.whitening import fit_whitening, is_finite_vector, vector_size, whiten
 
@@ -58,16 +58,16 @@ def find_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document; examples come from four folds in five."""
     docs = _table(spark, data_dir, "documents").withColumn("held_out", _fold(5) == 0)
-    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    examples = docs.where("not held_out").select("doc_id", "text").join(labels, "doc_id")
+    labels = _table(spark, data_dir, "labels").where(_fold(5) != 0)
+    examples = labelled_texts(docs, labels, "toxic", MAX_EXAMPLES)
     return score_toxicity(docs, fit_examples(examples), keep=["doc_id", "held_out"])
 
 
 def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts and the keep-or-drop verdict for every document."""
     docs = _table(spark, data_dir, "documents")
-    labels = _table(spark, data_dir, "labels").select("doc_id", "quality")
-    return judge_quality(docs, fit_line_labeller(docs.select("doc_id", "text").join(labels, "doc_id")))
+    examples = labelled_texts(docs, _table(spark, data_dir, "labels"), "quality", MAX_FIT_DOCS)
+    return judge_quality(docs, fit_line_labeller(examples))
 
 
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

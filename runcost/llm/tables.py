@@ -19,6 +19,19 @@ def stored(rows: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The texts of about ``most`` labelled documents, with ``label``, stored.
+
+    ``labels`` has a row per labelled document. Beyond ``most`` labels of 0 or 1, a pseudo-random share of
+    them is drawn before any text is read; only the drawn keys are broadcast, so no text is shuffled.
+    """
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("__key"), label)
+    share = min(1.0, most / max(1, known.count()))
+    drawn = known.where(F.pmod(F.xxhash64("__key"), F.lit(1 << 20)) < share * (1 << 20))
+    texts = docs.select(F.col(key).alias("__own"), text)
+    return stored(texts.join(F.broadcast(drawn), F.col("__own") == F.col("__key")).select(text, label), "labelled_texts")
+
+
 def likely_in(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
     """The ``rows`` whose key may be among the wanted ones; never loses one, may keep others.
 

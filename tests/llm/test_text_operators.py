@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from runcost.llm.language import fit_languages, identify_language
 from runcost.llm.quality import count_rules, fit_line_labeller, judge_quality
 from runcost.llm.secret_scan import checksum62, find_secrets, scan_secrets
+from runcost.llm.tables import labelled_texts
 from runcost.llm.token_counts import count_tokens
 from runcost.llm.toxicity import fit_examples, score_toxicity
 from runcost.llm.url_filter import filter_urls
@@ -114,3 +115,12 @@ def test_urls_follow_rules_then_models(spark):
     assert (found[0].host, found[0].path, found[1].path) == ("spam.net", "/es/1", "")
     assert found[0].verdict == "block" and found[2].verdict == "allow" and found[4].verdict == "block"
     assert filter_urls(pages, {}).where(F.col("verdict") == "allow").count() == 6
+
+
+def test_labelled_texts_are_drawn_before_texts_are_read(spark):
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), F.lit(7).alias("toxic"))
+    labels = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 3000, F.col("id") % 2).alias("toxic"))
+    found = labelled_texts(docs, labels, "toxic", 500)
+    assert 400 < found.count() < 600 and found.where("toxic <> substring(text, 6) % 2").isEmpty()
+    assert labelled_texts(docs, labels, "toxic", 3000).count() == 3000
+    assert labelled_texts(docs, labels.limit(0), "toxic", 10).count() == 0
