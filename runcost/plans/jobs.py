@@ -7,6 +7,8 @@ parameters keep their standard defaults unless given (see :class:`runcost.plans.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,9 @@ from runcost.operators.positions import Running, ordered_scan
 from runcost.operators import ingest as I
 from runcost.operators import repeats
 from runcost.plans import collect as P
+from runcost.plans import operations as O
 from runcost.plans import verify as V
+from runcost.plans.convert import convert_generations as convert
 from runcost.session import new_run_dir
 from runcost.sources import archives as A
 from runcost.sources.log import scan_log
@@ -470,6 +474,52 @@ def flag_slow_builds(spark: SparkSession, data_dir: str, warehouse: str | None =
     return V.flag_slow_builds(P.collected_log(spark, log, warehouse), log)
 
 
+def find_overlapping_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deploying builds that ran at the same time, whose measurements are suspect."""
+    return O.find_overlapping_builds(_log(spark, data_dir))
+
+
+def report_infrastructure_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the deployed infrastructure cost per hour at each revision."""
+    return O.report_infrastructure_price(_log(spark, data_dir))
+
+
+def report_cost_by_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What builds of each result cost, those that never reach the log included."""
+    registry = read_table(spark, data_dir, "schema_registry")
+    return O.report_cost_by_result(_archives(spark, data_dir), _records(spark, data_dir), registry, _rates(spark, data_dir))
+
+
+def convert_generations(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Collect, then the collected builds of other file generations in the log's layout, seconds and prices."""
+    warehouse = warehouse or new_run_dir(spark, "convert_generations")
+    collect_builds(spark, data_dir, warehouse)
+    registry = P.current_registry(spark, read_table(spark, data_dir, "schema_registry"), warehouse)
+    return convert(P.written_rows(spark, warehouse), registry, _log(spark, data_dir), _rates(spark, data_dir))
+
+
+def refresh_reports(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Merge newly landed builds, then the runtime and cost averages over the log and all builds collected so far.
+
+    Builds that stand in the log several times count once. Each report is also written as a table of its own to
+    a new folder under ``<warehouse>/reports``, and collected builds stay in the warehouse for later runs.
+    """
+    warehouse = warehouse or new_run_dir(spark, "refresh_reports")
+    log = repeats.drop_repeated_blocks(extend_log(spark, data_dir, warehouse).drop("corrupt")).drop("copies")
+    run = f"{warehouse}/reports/{uuid.uuid4().hex}"
+    views = R.LogViews(log, _rates(spark, data_dir), materialize_dir=f"{run}/views")
+    reports = {"stages": R.report_stage_runtime(views), "cases": R.report_case_runtime(views), "costs": R.report_case_cost(views)}
+    columns = {"label": "string", "test_approach": "int", "test_case": "bigint", "avg_runtime_s": "double", "avg_cost_usd": "double"}
+    stacked = None
+    for name, report in reports.items():
+        report.write.parquet(f"{run}/{name}")
+        written = spark.read.parquet(f"{run}/{name}")
+        values = [F.col(c) if c in report.columns else F.lit(None).cast(kind).alias(c) for c, kind in columns.items()]
+        part = written.select(F.lit(name).alias("report"), *values)
+        stacked = part if stacked is None else stacked.unionByName(part)
+    return stacked
+
+
 def load_merged_csv(spark: SparkSession, folder: str) -> DataFrame:
     """A log kept as comma-separated files in ``folder``, with each row's position in its build."""
     return number_rows(read_log_csv(spark, folder))

@@ -67,6 +67,9 @@ QUERIES = {
     "flag_slow_builds": J.flag_slow_builds,
     "report_category_cost": J.report_category_cost,
     "drop_repeated_blocks": J.drop_repeated_blocks,
+    "find_overlapping_builds": J.find_overlapping_builds,
+    "report_infrastructure_price": J.report_infrastructure_price,
+    "convert_generations": J.convert_generations,
 }
 
 
