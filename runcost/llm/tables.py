@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runcost.session import new_run_dir
@@ -19,6 +19,30 @@ def stored(rows: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Workspace:
+    """Stored tables of one job that make room once a later table replaces them."""
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark, self.job = spark, job
+        self._paths: list[tuple[DataFrame, str]] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` to a folder of their own and read them back."""
+        path = new_run_dir(self.spark, self.job)
+        rows.write.parquet(path)
+        table = self.spark.read.schema(rows.schema).parquet(path)
+        self._paths.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that this workspace stored; none given means all."""
+        gone = [(t, path) for t, path in self._paths if not tables or any(t is other for other in tables)]
+        self._paths = [entry for entry in self._paths if entry not in gone]
+        for _, path in gone:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The texts of about ``most`` labelled documents, with ``label``, stored.
 
