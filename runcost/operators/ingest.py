@@ -70,12 +70,12 @@ def entry_count_gate(files: DataFrame, n: int) -> DataFrame:
     return files.filter(F.col("entries") == n).select("build", "entries")
 
 
-def attach_build_metadata(lines: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Cleaned lines of builds with a record, with revision, start stamp and duration text."""
-    meta = dimension.select("build", "revision", "build_start", "build_duration")
-    return lines.join(meta, "build", "inner").select(
-        "build", "seq", "line", "revision", "build_start", "build_duration"
-    )
+def attach_build_metadata(files: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Measurement files of builds with a record, with revision, start stamp and duration text.
+
+    Files are joined before their lines are exploded, one row per build on both sides.
+    """
+    return files.join(dimension.select("build", "revision", "build_start", "build_duration"), "build")
 
 
 def normalized_header(header: Column) -> Column:

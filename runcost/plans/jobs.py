@@ -361,7 +361,8 @@ def rejected_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_build_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned lines of builds with a record, with the record's three report columns."""
-    return I.attach_build_metadata(validate_archive_lines(spark, data_dir), build_dimension(spark, data_dir))
+    files = I.attach_build_metadata(A.measurement_files(_archives(spark, data_dir)), build_dimension(spark, data_dir))
+    return Cl.validate_archive_lines(A.file_lines(files)).select("build", "seq", "line", "revision", "build_start", "build_duration")
 
 
 def successful_builds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -227,18 +227,20 @@ def report_stage_trend(views: LogViews) -> DataFrame:
         F.count(F.lit(1)).alias("builds"),
         F.avg("runtime_s").alias("avg_runtime_s"),
     )
-    # One row per stage and revision: the window holds a stage's revisions, not its rows.
-    by_build = Window.partitionBy("test_approach", "test_tool").orderBy("first_build")
-    return per_revision.select(
+    # A stage's revisions are numbered in slices; each then meets the one before it.
+    stage = ["test_approach", "test_tool"]
+    slices = int(per_revision.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = position_within(per_revision, stage, ["first_build"], "ord", slices)
+    before = placed.select(*stage, (F.col("ord") + 1).alias("ord"), F.col("avg_runtime_s").alias("_before"))
+    return join_null_safe(placed, before, [*stage, "ord"], "left").select(
         stage_label(F.col("test_tool"), F.col("test_approach")).alias("label"),
-        "test_approach",
-        "test_tool",
+        *stage,
         "revision",
         "first_build",
         "builds",
         "avg_runtime_s",
-        F.row_number().over(by_build).cast("int").alias("ord"),
-        (F.col("avg_runtime_s") - F.lag("avg_runtime_s").over(by_build)).alias("delta_s"),
+        "ord",
+        (F.col("avg_runtime_s") - F.col("_before")).alias("delta_s"),
     )
 
 
