@@ -21,6 +21,7 @@ from runcost.operators import cleaning as Cl
 from runcost.operators.positions import Running, ordered_scan
 from runcost.operators import ingest as I
 from runcost.operators import repeats
+from runcost.operators.shifts import level_segments
 from runcost.plans import collect as P
 from runcost.plans import operations as O
 from runcost.plans import verify as V
@@ -475,6 +476,21 @@ def flag_slow_builds(spark: SparkSession, data_dir: str, warehouse: str | None =
     return V.flag_slow_builds(P.collected_log(spark, log, warehouse), log)
 
 
+def find_runtime_shifts(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """The builds between which each stage's runtime kept its level, to choose where reports should begin."""
+    stage = ["test_approach", "test_tool"]
+    found = level_segments(stage_runtime_per_build(spark, data_dir).select(*stage, "build", "runtime_s"), stage, "build", "runtime_s", alpha)
+    return found.select(
+        *stage,
+        "segment",
+        F.col("first").alias("first_build"),
+        F.col("last").alias("last_build"),
+        F.col("n").alias("builds"),
+        F.col("median").alias("median_s"),
+        "ratio",
+    )
+
+
 def find_overlapping_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deploying builds that ran at the same time, whose measurements are suspect."""
     return O.find_overlapping_builds(_log(spark, data_dir))
