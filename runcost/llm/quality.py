@@ -26,6 +26,8 @@ MIN_CONTENT_SHARE = 0.5
 #: most MAX_FIT_LINES lines.
 MAX_FIT_DOCS = 4000
 MAX_FIT_LINES = 200
+#: Steps of a feature between 0 and 1 that tell kinds of lines apart.
+KIND_STEPS = 4
 
 _SPACE = b" \t\n\v\f\r"
 _CONTINUATION = bytes(range(0x80, 0xC0))
@@ -158,8 +160,20 @@ def train(features: np.ndarray, sizes: np.ndarray, labels: np.ndarray, rounds: i
     return LineLabeller(weights[:-2], weights[-2:])
 
 
+def line_labels(features: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """A label for each line, from ``good``, the labels of the documents they stand in.
+
+    Lines of the same make-up, by rounded features, get one label: content (1) if they are at least as frequent among
+    the lines of good documents as among those of bad ones, else boilerplate (0). So a document can hold both.
+    """
+    kinds, of = np.unique(np.round(features * KIND_STEPS), axis=0, return_inverse=True)
+    of = of.ravel()
+    shares = [np.bincount(of[good == label], minlength=len(kinds)) / max(1, (good == label).sum()) for label in (0, 1)]
+    return (shares[1] >= shares[0]).astype(np.int64)[of]
+
+
 def fit_line_labeller(docs: DataFrame, text: str = "text", quality: str = "quality") -> LineLabeller | None:
-    """Learn from documents labelled 1 (good) or 0; each line takes its document's label.
+    """Learn from documents labelled 1 (good) or 0, whose lines get labels of their own by :func:`line_labels`.
 
     Null labels and texts are left out. Without both labels there is no model and the result is None.
     """
@@ -177,7 +191,7 @@ def fit_line_labeller(docs: DataFrame, text: str = "text", quality: str = "quali
     if len(set(y.tolist())) < 2:
         return None
     features = found.column("features").combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
-    return train(features, sizes, np.repeat(y, sizes))
+    return train(features, sizes, line_labels(features, np.repeat(y, sizes)))
 
 
 def judge_quality(docs: DataFrame, model: LineLabeller | None, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -1,14 +1,16 @@
 """Operators that judge texts one by one, against plain Python versions on small rows."""
 
+import itertools
 import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from runcost.llm.language import fit_languages, identify_language
-from runcost.llm.quality import count_rules, fit_line_labeller, judge_quality
+from runcost.llm.quality import LineLabeller, count_rules, fit_line_labeller, judge_quality, line_features
 from runcost.llm.secret_scan import checksum62, find_secrets, scan_secrets
 from runcost.llm.tables import labelled_texts
 from runcost.llm.token_counts import count_tokens
@@ -84,6 +86,30 @@ def test_quality_counts_and_verdicts(spark, odd_docs):
     assert odd == {0: False, 1: False, 2: False, 3: False, 4: True, 5: True, 6: False, 7: False}
 
 
+def test_labels_of_lines_are_the_likeliest_of_all():
+    rng = np.random.default_rng(5)
+    for _ in range(50):
+        labeller = LineLabeller(rng.normal(size=(3, 2)), rng.normal(size=(2, 2)))
+        sizes = rng.integers(1, 7, size=4)
+        features = rng.normal(size=(sizes.sum(), 3))
+        expected = []
+        for own in np.split(features @ labeller.emit, np.cumsum(sizes)[:-1]):
+            score = lambda path, own=own: own[range(len(path)), path].sum() + sum(labeller.move[a, b] for a, b in zip(path, path[1:]))
+            expected += max(itertools.product((0, 1), repeat=len(own)), key=score)
+        assert labeller.decode(features, sizes).tolist() == expected
+
+
+def test_one_document_holds_content_and_boilerplate(spark):
+    rng = random.Random(6)
+    line = lambda mark: mark.join(rng.sample(ENGLISH.split(), 9))
+    good = [("\n".join([line(" ") for _ in range(6)] + [line(" ### ")]), 1) for _ in range(40)]
+    bad = [("\n".join([line(" ")] + [line(" ### ") for _ in range(6)]), 0) for _ in range(40)]
+    model = fit_line_labeller(spark.createDataFrame(good + bad, "text string, quality int"))
+    marks = [" ", " ", " ### ", " ### ", " ### ", " ", " "]
+    features = line_features("\n".join(map(line, marks)).encode())
+    assert model.decode(features, np.array([7])).tolist() == [int(m == " ") for m in marks]
+
+
 def test_token_counts_equal_the_library(spark, odd_docs):
     from tokenizers import Tokenizer
 
