@@ -12,6 +12,7 @@ from runcost.operators.ingest import normalized_header
 from runcost.operators.cleaning import validate_archive_lines
 from runcost.operators.positions import Running, ordered_scan, position_within
 from runcost.plans.collect import typed_fields
+from runcost.session import shared_dir
 from runcost.sources import archives as A
 from runcost.sources.log import scan_log
 
@@ -42,17 +43,24 @@ def find_overlapping_builds(log: DataFrame) -> DataFrame:
     Starts and ends are ordered in time once, week by week. Running counts at a build's two ends then give its
     figures, so no pairs of builds are formed.
     """
+    # A build's rows repeat its start and duration: each pair is parsed once.
+    deploys = F.when(F.col("test_approach").isin(*S.DYNAMIC_APPROACHES), 1)
+    spans = log.groupBy("build", "build_start", "build_duration").agg(F.max(deploys).alias("deploys"))
     started = _start_seconds(F.col("build_start"))
-    builds = log.groupBy("build").agg(
-        F.max(F.when(F.col("test_approach").isin(*S.DYNAMIC_APPROACHES), 1)).alias("deploys"),
+    builds = spans.groupBy("build").agg(
+        F.max("deploys").alias("deploys"),
         F.min(F.when(started.isNotNull(), F.col("build_start"))).alias("build_start"),
         F.min(started).alias("begins"),
         F.max(_duration_seconds(F.col("build_duration"))).alias("duration_s"),
     )
     builds = builds.where("deploys = 1 and begins is not null and duration_s > 0").withColumn("ends", F.col("begins") + F.col("duration_s")).drop("deploys")
+    # One small row per build, stored because the counts below read it several times.
+    shared_dir(log.sparkSession)
+    builds = builds.checkpoint()
     moments = builds.select(F.explode(F.array(*[F.struct(F.col(c).alias("t"), F.lit(s).alias("s"), F.lit(e).alias("e")) for c, s, e in (("begins", 1, 0), ("ends", 0, 1))])).alias("m"))
     moments = moments.groupBy("m.t").agg(F.sum("m.s").alias("s"), F.sum("m.e").alias("e")).withColumn("all", F.lit(0))
     span = F.floor(F.col("t") / SPAN_S)
+    # All sums look back: those to a span's end would be taken anew for each moment.
     counted = ordered_scan(
         moments,
         ["all"],
@@ -61,13 +69,13 @@ def find_overlapping_builds(log: DataFrame) -> DataFrame:
         [
             Running("begun_before", "sum", F.col("s"), "prefix_excl"),
             Running("ended", "sum", F.col("e"), "prefix"),
-            Running("running", "sum", F.col("s") - F.col("e"), "prefix"),
-            Running("next", "min", F.col("t"), "suffix_excl"),
+            Running("running", "sum", F.col("s") - F.col("e"), "prefix_excl"),
+            Running("before", "max", F.col("t"), "prefix_excl"),
         ],
     )
-    # Seconds up to each moment during which two builds or more ran.
-    shared = F.when(F.col("running") > 1, F.col("next") - F.col("t")).otherwise(0)
-    counted = ordered_scan(counted, ["all"], span, ["t"], [Running("shared_s", "sum", shared, "prefix_excl")])
+    # Seconds since the moment before each one during which two builds or more ran.
+    shared = F.when(F.col("running") > 1, F.col("t") - F.col("before")).otherwise(0)
+    counted = ordered_scan(counted.checkpoint(), ["all"], span, ["t"], [Running("shared_s", "sum", shared, "prefix")])
     at = lambda end, *kept: counted.select(F.col("t").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in kept])
     found = builds.join(at("begins", "ended", "shared_s"), "begins").join(at("ends", "begun_before", "shared_s"), "ends")
     return found.select(

@@ -1,8 +1,10 @@
 """Reports on how builds ran, other file generations, and the whole refresh; all builds are made up for the tests."""
 
 import datetime as dt
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from runcost import schema as S
 from runcost.plans import jobs as J
@@ -36,6 +38,18 @@ def test_overlapping_builds(spark):
     assert got == {1: (600, 2, 300), 2: (180, 2, 180), 3: (300, 2, 180), 4: (60, 0, 0), 5: (360_000, 0, 0)}
 
 
+def test_overlaps_of_many_builds_in_one_week(spark):
+    """Sixty thousand made-up builds start ten seconds apart and run for 25: the work must not grow with their square."""
+    n = 60_000
+    start = F.date_format(F.timestamp_seconds(F.col("id") * 10 + 1_672_617_600), "yyyyMMddHHmmss").cast("long")
+    empty = log_frame(spark, [{"build": 1}]).limit(0)
+    rows = spark.range(n).select(F.col("id").alias("build"), F.lit(5).alias("test_approach"), start.alias("build_start"), F.lit("00:00:25").alias("build_duration"))
+    began = time.monotonic()
+    got = O.find_overlapping_builds(empty.unionByName(rows, allowMissingColumns=True)).groupBy("duration_s", "overlaps", "overlap_s").count().collect()
+    assert {tuple(r) for r in got} == {(25, 4, 25, n - 4), (25, 2, 15, 2), (25, 3, 25, 2)}
+    assert time.monotonic() - began < 60
+
+
 def test_cost_by_result(spark):
     archives = [
         _archive(1, "1,NA,NA,5,terraform apply,100,NA", "1,1,4,5,terraform test,10,9.9", "1,NA,NA,5,terraform destroy,50,NA", "1,1,5,4,pytest,3,NA"),
