@@ -140,3 +140,18 @@ def test_leaked_deployments_end_without_a_destroy(spark):
     rows += cycle_rows(4, "A:900 D:600 A:nan", start_line=30)
     got = R.report_leaked_deployments(log_frame(spark, rows), rate_card(spark)).orderBy("build").collect()
     assert [(r.build, r.apply_line_no, r.runs, r.runtime_s, r.cost_usd) for r in got] == [(2, 11, 1, 1800.0, 0.118), (4, 32, 0, None, None)]
+
+
+def test_leaked_deployments_sort_no_log_rows(spark):
+    """The whole log meets the leaks, and is summed, in hash tables, also where the leaks are too many to broadcast."""
+    rows = log_frame(spark, cycle_rows(1, "A:900 9/3:4"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        report = R.report_leaked_deployments(rows, rate_card(spark))
+        plan = report._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    sums = next(line for line in plan.splitlines() if "partial_sum" in line)
+    assert "HashAggregate" in sums and plan.count("ShuffledHashJoin") == 2
