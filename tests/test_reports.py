@@ -2,6 +2,7 @@
 
 import pytest
 
+from runcost.operators.positions import position_within
 from runcost.plans import reports as R
 from runcost.sources.log import scan_log
 from tests.helpers import cycle_rows, log_frame, rate_card
@@ -155,3 +156,21 @@ def test_leaked_deployments_sort_no_log_rows(spark):
         spark.conf.set(threshold, before)
     sums = next(line for line in plan.splitlines() if "partial_sum" in line)
     assert "HashAggregate" in sums and plan.count("ShuffledHashJoin") == 2
+
+
+def test_longer_series_take_more_slices(spark, monkeypatch):
+    used = []
+
+    def spy(df, group, order, name, slices):
+        used.append(slices)
+        return position_within(df, group, order, name, slices)
+
+    monkeypatch.setattr(R, "position_within", spy)
+    monkeypatch.setattr(R, "SLICE_ROWS", 5)
+    rows = [row for build in range(200, 260) for row in cycle_rows(build, "A:900 9/3:4 D:600", start_line=10 * build)]
+    views = R.LogViews(log_frame(spark, rows), rate_card(spark))
+    series = R.report_runtime_series(views).collect()
+    assert len(series) >= 60 and used == [len(series) // 5 + 1]
+    for label in {(r.panel, r.label) for r in series}:
+        own = sorted((r.ord, r.build) for r in series if (r.panel, r.label) == label)
+        assert [o for o, _ in own] == list(range(1, len(own) + 1)) and [b for _, b in own] == sorted(b for _, b in own)
