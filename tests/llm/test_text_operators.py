@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from runcost.llm import context_trees
 from runcost.llm.language import fit_languages, identify_language
 from runcost.llm.quality import LineLabeller, count_rules, fit_line_labeller, judge_quality, line_features
 from runcost.llm.secret_scan import checksum62, find_secrets, scan_secrets
@@ -133,6 +134,14 @@ def test_toxicity_learns_from_examples(spark, odd_docs):
     assert fit_examples(docs.where("toxic = 0")) is None and score_toxicity(odd_docs, None).count() == 8
 
 
+def test_rare_bytes_keep_their_own_costs(spark):
+    """Two made-up classes share all frequent characters and differ in one rare sign."""
+    common = "".join(map(chr, range(32, 127))) * 3
+    trees = context_trees.fit(spark.createDataFrame([("x", common + "§"), ("y", common + "¶")], "label string, text string"), "text", "label")
+    bits = trees.code_lengths(["§".encode(), "¶".encode()])
+    assert bits[0, 0] < bits[0, 1] and bits[1, 1] < bits[1, 0]
+
+
 def test_urls_follow_rules_then_models(spark):
     urls = ["http://Spam.net/es/1", "https://good.com?x", "https://good.com/a#b", "x", None, "http://evilnet/es/", "http://a.org/es/7"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
