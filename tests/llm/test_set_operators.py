@@ -77,6 +77,21 @@ def test_lines_with_changed_words_stay_once(spark):
     assert sum(found[1000 + i] for i in range(300)) >= 0.95 * 300
 
 
+def test_lines_with_typos_in_several_words_stay_once(spark):
+    """Lines of twelve made-up words, and copies with one letter replaced in three of them."""
+    rng, rows = random.Random(11), []
+    for i in range(300):
+        line = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(12)]
+        copy = list(line)
+        for at in rng.sample(range(12), 3):
+            letter = rng.randrange(6)
+            copy[at] = copy[at][:letter] + "x" + copy[at][letter + 1 :]
+        rows += [(i, " ".join(line)), (1000 + i, " ".join(copy))]
+    found = {r.doc_id: r.lines_removed for r in deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any(found[i] for i in range(300))
+    assert sum(found[1000 + i] for i in range(300)) >= 0.98 * 300
+
+
 def test_similar_lines_meet_beside_a_frequent_unlike_one(spark):
     """Two similar lines of made-up words share their long words with a third one that occurs more often."""
     rng, rows = random.Random(9), []
