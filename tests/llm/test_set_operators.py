@@ -77,6 +77,19 @@ def test_lines_with_changed_words_stay_once(spark):
     assert sum(found[1000 + i] for i in range(300)) >= 0.95 * 300
 
 
+def test_a_chain_of_similar_lines_stays_once(spark):
+    """Made-up lines that begin alike, each like the next one only, so that no line is like many others."""
+    rng, rows = random.Random(3), []
+    start = " ".join("".join(rng.choices("abcdefgh", k=9)) for _ in range(10))
+    end = ["".join(rng.choices("abcdefgh", k=2)) for _ in range(36)]
+    for i in range(150):
+        rows.append((i, f"{start} {' '.join(end)}"))
+        for at in range(12):
+            end[(12 * i + at) % 36] = "".join(rng.choices("abcdefgh", k=2))
+    found = deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("lines_removed = 0").collect()
+    assert [r.doc_id for r in found] == [0]
+
+
 def test_lines_with_typos_in_several_words_stay_once(spark):
     """Lines of twelve made-up words, and copies with one letter replaced in three of them."""
     rng, rows = random.Random(11), []
