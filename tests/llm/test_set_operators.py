@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from runcost.llm.decontamination import Items, allowed_edits, best_match, find_passages
-from runcost.llm.line_dedup import deduplicate_lines
+from runcost.llm.line_dedup import deduplicate_lines, signed_lines, similar_lines
 from runcost.llm.mixing import mix_sources
 from runcost.llm.similarity_join import join_similar
+from runcost.llm.tables import Workspace
 
 SCHEMA = "doc_id long, text string, source string, copy string, row string"
 
@@ -119,6 +120,29 @@ def test_similar_lines_meet_beside_a_frequent_unlike_one(spark):
     assert all(found[2000 + i] == 1 for i in range(200))
 
 
+def test_unlike_lines_with_a_common_passage_store_no_pairs(spark):
+    """Long lines of made-up words that quote one passage; every tenth has a copy with one word changed."""
+    rng, rows = random.Random(12), []
+    passage = [f"{a}{b}" for a, b in zip(_words(rng, 30), _words(rng, 30), strict=True)]
+    for i in range(400):
+        line = [*_words(rng, 40), *passage, *_words(rng, 30)]
+        rows.append((i, " ".join(line)))
+        if i % 10 == 0:
+            rows.append((1000 + i, " ".join([*line[:-1], "changed"])))
+    docs = spark.createDataFrame(rows, "key long, text string").selectExpr("key", "xxhash64(text) as body", "text")
+    sizes = []
+
+    class Counted(Workspace):
+        def store(self, rows):
+            table = super().store(rows)
+            sizes.append(table.count())
+            return table
+
+    links = similar_lines(signed_lines(docs), docs, Counted(spark, "lines")).distinct()
+    assert links.count() == 40
+    assert max(sizes) <= 8 * len(rows)
+
+
 def test_edited_passages_are_found(spark, docs):
     rng = random.Random(6)
     items = [(i, " ".join(_words(rng, 15 + i))) for i in range(20)] + [(20, None), (21, "a b")]
