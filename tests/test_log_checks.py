@@ -10,7 +10,7 @@ from runcost.operators.repeats import drop_repeated_blocks
 from runcost.plans import reports as R
 from runcost.plans.jobs import load_merged_csv
 from runcost.plans.verify import flag_slow_builds, verify_log
-from runcost.sources.merged_csv import write_log_csv
+from runcost.sources.merged_csv import read_log_csv, write_log_csv
 from runcost.sources.tables import read_table
 from tests.helpers import cycle_rows, log_frame, rate_card
 
@@ -34,6 +34,25 @@ def test_csv_folder_is_loaded_as_written(spark, scratch):
     assert read_table(spark, scratch, "measurement_log").count() == 200
 
 
+def test_csv_rows_meet_their_block_without_a_shuffle(spark, scratch):
+    # Rows come twice, over several files; those without a build are loaded but have no position in one.
+    rows = [{"line_no": i + 1, "build": [5, 6, None][i // 2 % 3], "test_tool": f"t{i // 2}"} for i in range(120)]
+    write_log_csv(log_frame(spark, rows).repartition(3), f"{scratch}/log")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        log = read_log_csv(spark, f"{scratch}/log")
+        plan = log._jdf.queryExecution().sparkPlan().toString()
+        loaded = [(r.build, r.test_tool) for r in log.orderBy("line_no").collect()]
+        numbered = [(r.build, r.seq, r.test_tool) for r in load_merged_csv(spark, f"{scratch}/log").orderBy("line_no").collect()]
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert loaded == [(r["build"], r["test_tool"]) for r in rows]
+    assert numbered == [(r["build"], i // 6 * 2 + i % 2 + 1, r["test_tool"]) for i, r in enumerate(rows) if r["build"]]
+
+
 def _builds(spark, blocks):
     """A log whose rows of all builds alternate; each text gives a build's rows, equal letters for equal rows."""
     rows = [(i, b, letter) for b, text in blocks.items() for i, letter in enumerate(text)]
