@@ -174,3 +174,25 @@ def test_longer_series_take_more_slices(spark, monkeypatch):
     for label in {(r.panel, r.label) for r in series}:
         own = sorted((r.ord, r.build) for r in series if (r.panel, r.label) == label)
         assert [o for o, _ in own] == list(range(1, len(own) + 1)) and [b for _, b in own] == sorted(b for _, b in own)
+
+
+def test_stored_panels_fold_cycles_once(spark, monkeypatch, scratch):
+    plans = []
+
+    def spy(views):
+        panels = build(views)
+        plans.append(panels._jdf.queryExecution().optimizedPlan().toString())
+        return panels
+
+    build = R.runtime_panels
+    monkeypatch.setattr(R, "runtime_panels", spy)
+    rows = [row for number in range(200, 210) for row in cycle_rows(number, "A:900 9/3:4 14/3:80 D:600 14/2:700", start_line=10 * number)]
+    # Runs without a runtime, tool or approach, and a build whose rows come twice.
+    rows += [{**rows[4], "line_no": 5000 + i, **odd} for i, odd in enumerate(({"runtime_s": None}, {"test_tool": None}, {"test_approach": None}, {"test_case": None}))]
+    rows += [{**row, "line_no": row["line_no"] + 6000} for row in rows[:5]]
+    log = log_frame(spark, rows)
+    stored = R.LogViews(log, rate_card(spark), materialize_dir=f"{scratch}/views").panels
+    direct = R.LogViews(log, rate_card(spark)).panels
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, direct.collect()))
+    assert {r.panel for r in stored.collect()} == {"dynamic_net", "standalone_phases", "dynamic_stages"}
+    assert ["collect_list" in plan for plan in plans] == [False, True]
