@@ -196,3 +196,17 @@ def test_stored_panels_fold_cycles_once(spark, monkeypatch, scratch):
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, direct.collect()))
     assert {r.panel for r in stored.collect()} == {"dynamic_net", "standalone_phases", "dynamic_stages"}
     assert ["collect_list" in plan for plan in plans] == [False, True]
+
+
+def test_positions_shuffle_the_rows_once(spark):
+    # Some rows come twice, have no group or nothing to order by; each still has a place of its own.
+    rows = [(group, at, i) for i, (group, at) in enumerate([(g, a) for g in ("a", None, "b") for a in (None, *range(40), 7, 7)])]
+    df = spark.createDataFrame(rows, "g string, at int, id int")
+    placed = position_within(df, ["g"], ["at"], "ord", 5)
+    plan = placed._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    got = placed.collect()
+    assert sorted(r.id for r in got) == list(range(len(rows)))
+    for group in ("a", None, "b"):
+        own = sorted((r.ord, -1 if r["at"] is None else r["at"]) for r in got if r.g == group)
+        assert own == list(enumerate([-1, *sorted([*range(40), 7, 7])], 1))
