report_runtime_boxes: count values as the panels are built

Symptom: the box figures first wrote the values of all five panels to disk, then read them back and left one panel out.
Evidence: on 5.9 million log rows the query read 65.7 million, 7.4 million of them from the written panels; two readings of the log served only the panel left out.
Fix: the values are counted directly from the panels' plan, so Spark skips what the result does not need and uses the counts three times. The combined report, which has the panels stored for its other parts, still reads them there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 984 -> 796 s, shuffle 2.43 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.36 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 3525 -> 2503 s, shuffle 14.43 -> 13.40 GB, spill 0.00 -> 0.00 GB, read 19.46 -> 8.63 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 738 MB; with hot keys, at 1 GB of input CPU 1095 -> 878 s, shuffle 2.42 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 1.62 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -481,10 +481,14 @@ def report_runtime_density(views: LogViews, points: int = 100) -> DataFrame:
     )
 
 
-def report_runtime_boxes(views: LogViews) -> DataFrame:
-    """Box-and-whisker figures per label for static stages and cases, standalone with phases, net."""
-    panels = views.panels.filter(F.col("panel") != "dynamic_stages")
-    return box_statistics(panels, ["panel", "label"], "runtime_s")
+def report_runtime_boxes(views: LogViews, panels: DataFrame | None = None) -> DataFrame:
+    """Box-and-whisker figures per label for static stages and cases, standalone with phases, net.
+
+    ``panels`` are the panels' values if other reports have them stored. Otherwise they are counted as they
+    are built, and Spark skips what only the panel left out needs.
+    """
+    panels = runtime_panels(views) if panels is None else panels
+    return box_statistics(panels.filter(F.col("panel") != "dynamic_stages"), ["panel", "label"], "runtime_s")
 
 
 def report_cost_boxes(views: LogViews) -> DataFrame:
@@ -588,7 +592,7 @@ def runtime_distribution_report(views: LogViews) -> DataFrame:
         report_stage_distribution(views).withColumn("output", F.lit("stage_distribution")),
         report_runtime_series(views).withColumn("output", F.lit("runtime_series")),
         report_runtime_density(views).withColumn("output", F.lit("runtime_density")),
-        report_runtime_boxes(views).withColumn("output", F.lit("runtime_boxes")),
+        report_runtime_boxes(views, views.panels).withColumn("output", F.lit("runtime_boxes")),
     ]
     out = parts[0]
     for part in parts[1:]:

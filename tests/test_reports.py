@@ -1,5 +1,7 @@
 """Report semantics on small made-up logs: stage means, cohort thresholds, ordering, chunking."""
 
+import os
+
 import pytest
 
 from runcost.operators.positions import position_within
@@ -210,3 +212,20 @@ def test_positions_shuffle_the_rows_once(spark):
     for group in ("a", None, "b"):
         own = sorted((r.ord, -1 if r["at"] is None else r["at"]) for r in got if r.g == group)
         assert own == list(enumerate([-1, *sorted([*range(40), 7, 7])], 1))
+
+
+
+def test_boxes_count_values_as_panels_are_built(spark, scratch):
+    rows = [row for number in range(200, 206) for row in cycle_rows(number, "A:900 9/3:4 14/3:80 D:600 14/2:700", start_line=10 * number)]
+    # Runs without a runtime, tool, approach or case, and rows that come twice.
+    rows += [{**rows[4], "line_no": 5000 + i, **odd} for i, odd in enumerate(({"runtime_s": None}, {"test_tool": None}, {"test_approach": None}, {"test_case": None}))]
+    rows += [{**row, "test_approach": 3, "line_no": row["line_no"] + 6000} for row in rows[:5] + rows[:5]]
+    views = R.LogViews(log_frame(spark, rows), rate_card(spark), materialize_dir=f"{scratch}/views")
+    boxes = R.report_runtime_boxes(views)
+    got = sorted(map(repr, boxes.collect()))
+    plan = boxes._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # One scan per cohort (cases: static, net, standalone; cycles, phases, static stages), and values counted once for three uses.
+    assert plan.count("FileScan") == 6 and plan.count("ReusedExchange") == 2
+    assert os.listdir(f"{scratch}/views") == ["scanned_log"]
+    assert got == sorted(map(repr, R.report_runtime_boxes(views, views.panels).collect()))
+    assert {r.panel for r in boxes.collect()} == {"static_cases", "static_stages", "dynamic_net", "standalone_phases"}
